@@ -11,9 +11,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cargolake.functions.casting import to_datetime
 from cargolake.functions.dates import with_elapsed
 from cargolake.operators import relational
-from cargolake.operators.merge import evolve_columns
+from cargolake.plans.ingest import typed_change_rows_job
 from cargolake.plans.mirror import mirror_for
 from cargolake.session import new_run_dir
 from cargolake.sources import layout
@@ -30,18 +31,12 @@ def project_and_cast_job(spark: SparkSession, source_dir: str) -> DataFrame:
             "plate": img["license_plate"],
             "given_load": F.trim(img["given_load"]).try_cast("int"),
             "state": F.trim(img["state"]).try_cast("int"),
-            "buy_day": F.to_date(relational_datetime(img["buy_dt"])),
+            "buy_day": F.to_date(to_datetime(img["buy_dt"])),
             "source": F.lit("fleet"),
         },
     )
 
 
-def relational_datetime(text):
-    from cargolake.functions.casting import to_datetime
-
-    return to_datetime(text)
-
-
 def scan_where_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parcels that are heavy, mid-priced, of two product names, marked fragile or not, and consistently couponed."""
     packages = mirror_for(spark, source_dir).table("tbl_express_package")
@@ -118,8 +113,6 @@ def partitioned_layout_write_job(spark: SparkSession, source_dir: str) -> DataFr
 
 def ensure_and_drop_table_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Creates a keyed express bill table from the typed change rows' schema, then drops it; returns that schema."""
-    from cargolake.plans.ingest import typed_change_rows_job
-
     changes = typed_change_rows_job(spark, source_dir).drop("kafka_partition", "kafka_offset", "seq")
     path = new_run_dir(spark, "ensure_and_drop") + "/tbl_express_bill"
     schema = layout.ensure_table(spark, changes, path, keys=["id"], drop=("op",))
@@ -129,5 +122,3 @@ def ensure_and_drop_table_job(spark: SparkSession, source_dir: str) -> DataFrame
     rows = [(i + 1, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(created.schema.fields)]
     return spark.createDataFrame(rows, "ordinal int, column_name string, data_type string, nullable boolean")
 
-
-__all__ = ["evolve_columns"]

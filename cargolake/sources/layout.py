@@ -26,6 +26,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def committed_subdirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` whose write committed (they hold a ``_SUCCESS`` marker)."""
+    fs, p = _hadoop_fs(spark, path)
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        if status.isDirectory() and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(status.getPath().getName())
+    return out
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Removes a folder this library created earlier in the same run (staging data)."""
     fs, p = _hadoop_fs(spark, path)
