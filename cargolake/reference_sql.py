@@ -32,19 +32,28 @@ def _split(body: str) -> tuple[str, str]:
     return "\n".join(lines[:last]), "\n".join(lines[last:])
 
 
+def _included(name: str, done: set[str]) -> list[str]:
+    """Common table expressions that make ``name``'s includes available, depth first, each once."""
+    parts: list[str] = []
+    for included, alias in _WITH.findall(_read(name)):
+        if alias in done:
+            continue
+        parts += _included(included, done)
+        ctes, final = _split(_read(included))
+        parts += [ctes, f", {alias} AS (\n{final}\n)"]
+        done.add(alias)
+    return parts
+
+
 def reference_sql(name: str) -> str:
     """Complete DuckDB SQL of one query."""
     body = _read(name)
     if "--@standalone" in body:
         return body
     parts = [(SQL_DIR / f"{PREFIX}.sql").read_text().rstrip().rstrip(",")]
-    for included, alias in _WITH.findall(body):
-        ctes, final = _split(_read(included))
-        parts.append(ctes)
-        parts.append(f", {alias} AS (\n{final}\n)")
+    parts += _included(name, set())
     ctes, final = _split(body)
-    parts.append(ctes)
-    parts.append(final)
+    parts += [ctes, final]
     return "\n".join(p for p in parts if p.strip())
 
 
