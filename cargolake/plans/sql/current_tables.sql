@@ -7,9 +7,9 @@ WITH ogg_raw AS (
     SELECT value FROM ogg_messages
 ),
 ogg_ok AS (
-    SELECT CAST(value AS JSON) AS j
+    SELECT TRY_CAST(value AS JSON) AS j
     FROM ogg_raw
-    WHERE value IS NOT NULL AND json_valid(value) AND json_type(CAST(value AS JSON)) = 'OBJECT'
+    WHERE value IS NOT NULL AND json_valid(value) AND json_type(TRY_CAST(value AS JSON)) = 'OBJECT'
 ),
 ogg_changes AS (
     SELECT
@@ -34,9 +34,9 @@ ogg_live AS (
         AND coalesce(op_type, '') NOT IN ('D', 'DELETE')
 ),
 canal_ok AS (
-    SELECT CAST(value AS JSON) AS j
+    SELECT TRY_CAST(value AS JSON) AS j
     FROM canal_messages
-    WHERE value IS NOT NULL AND json_valid(value) AND json_type(CAST(value AS JSON)) = 'OBJECT'
+    WHERE value IS NOT NULL AND json_valid(value) AND json_type(TRY_CAST(value AS JSON)) = 'OBJECT'
 ),
 canal_events AS (
     SELECT

@@ -28,7 +28,7 @@ def _read(name: str) -> str:
 def _split(body: str) -> tuple[str, str]:
     """(extra common table expressions, final statement) of a body."""
     lines = body.rstrip().splitlines()
-    last = max(i for i, line in enumerate(lines) if line.startswith("SELECT"))
+    last = min(i for i, line in enumerate(lines) if line.startswith("SELECT"))
     return "\n".join(lines[:last]), "\n".join(lines[last:])
 
 
