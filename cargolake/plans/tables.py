@@ -122,3 +122,11 @@ def ensure_and_drop_table_job(spark: SparkSession, source_dir: str) -> DataFrame
     rows = [(i + 1, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(created.schema.fields)]
     return spark.createDataFrame(rows, "ordinal int, column_name string, data_type string, nullable boolean")
 
+
+
+def calendar_days_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date dimension of every day on which a current express bill was created (ISO weeks, month/quarter/year bounds)."""
+    from cargolake.functions.dates import calendar_table
+
+    bills = mirror_for(spark, source_dir).table("tbl_express_bill")
+    return calendar_table(bills.where(F.col("cdt").isNotNull()).select(F.to_date("cdt").alias("day")))

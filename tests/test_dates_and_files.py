@@ -75,3 +75,17 @@ def test_json_lines_infer_schema_and_set_aside_corrupt_lines(spark):
     assert rows.columns == ["c", "id", "money"]
     assert dict(rows.dtypes)["id"] == "bigint" and dict(rows.dtypes)["money"] == "string"
     assert rows.count() == 3 and corrupt.count() == 1
+
+
+def test_calendar_attributes_of_known_days(spark):
+    from cargolake.functions.dates import calendar_table
+
+    df = spark.createDataFrame([(dt.date(2024, 2, 29),), (dt.date(2026, 1, 4),), (dt.date(2026, 1, 4),)], "day date")
+    out = {r.day: r for r in calendar_table(df).collect()}
+    assert len(out) == 2
+    leap = out[dt.date(2024, 2, 29)]
+    assert (leap.week_start, leap.month_end, leap.quarter_start, leap.weekday, leap.leap_year) == (
+        dt.date(2024, 2, 26), dt.date(2024, 2, 29), dt.date(2024, 1, 1), 4, True)
+    sunday = out[dt.date(2026, 1, 4)]
+    assert (sunday.iso_week, sunday.weekday, sunday.week_end, sunday.previous_month_start) == (
+        1, 7, dt.date(2026, 1, 4), dt.date(2025, 12, 1))
