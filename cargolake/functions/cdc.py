@@ -27,8 +27,7 @@ def looks_like_object(value: Column) -> Column:
     JSON parsing in Spark stops after the first complete value, so text such as
     ``{"a":1} trailing`` would otherwise count as parsable.
     """
-    trimmed = F.regexp_replace(value, r"^[ \t\n\r]+|[ \t\n\r]+$", "")
-    return trimmed.startswith("{") & trimmed.endswith("}")
+    return value.rlike(r"^[ \t\n\r]*\{") & value.rlike(r"\}[ \t\n\r]*$")
 
 
 def ogg_table_name(raw_table: Column) -> Column:

@@ -66,17 +66,29 @@ def _parsable(env: Column, value: Column) -> Column:
     return env.isNotNull() & env.getField(_CORRUPT).isNull() & cdc.looks_like_object(value)
 
 
+def computed_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """Adds ``expr`` as column ``name`` so that it is evaluated once per row.
+
+    Catalyst pushes filters below a projection by copying the projected
+    expression into each predicate, so a filter that tests a parsed message in
+    several ways would parse it several times. A one-element ``explode`` is a
+    generator node: predicates on its output stay above it.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def with_ogg_envelope(df: DataFrame, value: str = "value") -> DataFrame:
-    """Adds ``_env`` (decoded envelope) and ``_parsable`` to non-blank records."""
+    """Adds ``_env`` (decoded envelope, parsed once) and ``_parsable`` to non-blank records."""
     v = F.col(value)
-    return drop_blank(df, value).withColumn("_env", _envelope(v, OGG_ENVELOPE)).withColumn(
+    return computed_once(drop_blank(df, value), _envelope(v, OGG_ENVELOPE), "_env").withColumn(
         "_parsable", _parsable(F.col("_env"), v)
     )
 
 
 def with_canal_envelope(df: DataFrame, value: str = "value") -> DataFrame:
+    """Adds ``_env`` (decoded envelope, parsed once) and ``_parsable`` to non-blank records."""
     v = F.col(value)
-    return drop_blank(df, value).withColumn("_env", _envelope(v, CANAL_ENVELOPE)).withColumn(
+    return computed_once(drop_blank(df, value), _envelope(v, CANAL_ENVELOPE), "_env").withColumn(
         "_parsable", _parsable(F.col("_env"), v)
     )
 

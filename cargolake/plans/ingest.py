@@ -15,15 +15,15 @@ from cargolake.functions import cdc
 from cargolake.functions.casting import to_datetime, typed_image
 from cargolake.operators import decode
 from cargolake.session import new_run_dir
-from cargolake.sources.topics import read_table
+from cargolake.sources.topics import read_topic
 
 
 def _ogg(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "ogg_messages")
+    return read_topic(spark, source_dir, "ogg_messages")
 
 
 def _canal(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "canal_messages")
+    return read_topic(spark, source_dir, "canal_messages")
 
 
 def drop_blank_messages_job(spark: SparkSession, source_dir: str) -> DataFrame:

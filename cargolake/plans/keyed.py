@@ -19,7 +19,7 @@ from cargolake.operators.state import current_state, latest_changes, state_as_of
 from cargolake.plans.ingest import EXPRESS_BILL, typed_changes
 from cargolake.session import new_run_dir
 from cargolake.sources.layout import replace_table, write_keyed_table
-from cargolake.sources.topics import read_table
+from cargolake.sources.topics import read_topic
 
 CUT_OVER = "2026-01-01"
 BILL_COLUMNS = [c for c, _ in schemas.columns(EXPRESS_BILL)]
@@ -28,7 +28,7 @@ KEYS = ["id"]
 
 def bill_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed express bill changes (op, seq, op_ts kept); blank and bad records are skipped."""
-    return typed_changes(decode.ogg_changes(read_table(spark, source_dir, "ogg_messages")), EXPRESS_BILL).drop(
+    return typed_changes(decode.ogg_changes(read_topic(spark, source_dir, "ogg_messages")), EXPRESS_BILL).drop(
         "kafka_partition", "kafka_offset"
     )
 
@@ -127,7 +127,7 @@ POINT_IN_TIME = "2026-01-01 00:00:00.000000"
 
 def point_in_time_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The waybill table as it stood at a past moment, rebuilt from its change log."""
-    changes = decode.ogg_changes(read_table(spark, source_dir, "ogg_messages")).where(
+    changes = decode.ogg_changes(read_topic(spark, source_dir, "ogg_messages")).where(
         F.col("table_name") == "tbl_waybill"
     )
     return state_as_of(changes.select("id", "seq", "op", "image", "op_ts"), KEYS, "op_ts", POINT_IN_TIME).select(

@@ -23,7 +23,7 @@ from cargolake import schemas
 from cargolake.functions.casting import typed_image
 from cargolake.operators import decode, state
 from cargolake.session import new_run_dir
-from cargolake.sources.topics import read_table
+from cargolake.sources.topics import read_table, read_topic
 
 OGG_TOPICS = ("ogg_base_load", "ogg_messages")
 CANAL_TOPICS = ("canal_messages",)
@@ -62,9 +62,9 @@ def source_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """All changes of both topics in store shape, read from retained topic tables."""
     ogg = None
     for name in OGG_TOPICS:
-        df = read_table(spark, source_dir, name)
+        df = read_topic(spark, source_dir, name)
         ogg = df if ogg is None else ogg.unionByName(df)
-    canal = read_table(spark, source_dir, CANAL_TOPICS[0])
+    canal = read_topic(spark, source_dir, CANAL_TOPICS[0])
     return ogg_store_changes(ogg).unionByName(canal_store_changes(canal))
 
 
@@ -101,10 +101,10 @@ class MirrorStore:
 
 
 def write_store(latest: DataFrame, path: str) -> None:
-    """Writes store-shaped latest changes partitioned by table."""
+    """Writes store-shaped latest changes partitioned by table (rebalanced: few files per table, big tables split)."""
     (
         latest.select(*[f.name for f in STORE_SCHEMA.fields])
-        .sortWithinPartitions("table_name")
+        .hint("rebalance", "table_name")
         .write.mode("overwrite")
         .partitionBy("table_name")
         .parquet(path)

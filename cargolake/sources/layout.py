@@ -65,11 +65,13 @@ def write_keyed_table(
 ) -> DataFrame:
     """Writes a keyed table (NULL keys fail the write) and returns it read back.
 
-    Rows are sorted by their partition value within each task so each task keeps
-    one open file at a time.
+    A partitioned write is rebalanced on its partition column: adaptive execution
+    groups each partition value's rows into few tasks (so each folder gets few
+    files) and splits a value that holds too many rows (a peak day) into several
+    tasks of the advisory size, instead of one task per value.
     """
     checked = require_keys(df, list(keys)) if keys else df
-    writer_df = checked.sortWithinPartitions(partition_by) if partition_by else checked
+    writer_df = checked.hint("rebalance", partition_by) if partition_by else checked
     writer = writer_df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(partition_by)

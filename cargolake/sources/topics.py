@@ -34,6 +34,23 @@ def read_table(spark: SparkSession, source_dir: str, name: str, columns: list[st
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a batch input over all cores when its scan yields fewer splits than cores.
+
+    Decoding JSON is CPU bound; a topic dump written as one large row group
+    scans as a single split and would be parsed by one task. On inputs that
+    already have at least one split per core (any large input) nothing changes,
+    so no shuffle is added there.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def read_topic(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A retained topic table, spread over the cores for decoding."""
+    return spread(read_table(spark, source_dir, name))
+
+
 def read_change_stream(
     spark: SparkSession,
     source: str,
