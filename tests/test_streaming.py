@@ -117,3 +117,18 @@ def test_batch_mirror_rejects_bad_records(spark, scratch_dir):
     store = build_mirror(spark, src, f"{scratch_dir}/mirror")
     assert spark.read.parquet(f"{scratch_dir}/mirror/_rejects").count() == 1
     assert store.table("tbl_pkg").count() == store.state("tbl_pkg").count()
+
+
+def test_landing_writes_typed_ods_tables_with_soft_deletes(spark, scratch_dir):
+    from cargolake.streaming.jobs import ods_table
+
+    rows = _change_log(seed=4, n=40)
+    src = _write_files(spark, rows, RECORD_SCHEMA, f"{scratch_dir}/topic", parts=2)
+    store, ckpt = f"{scratch_dir}/store", f"{scratch_dir}/ckpt"
+    mirror.run_to_end(mirror.mirror_stream(read_change_stream(spark, src), store, ckpt, "landing_test"))
+    assert mirror.write_typed_tables(spark, mirror.store_latest(spark, store), f"{store}/ods", "ods_", True) == ["tbl_pkg"]
+    ods = ods_table(spark, store, "tbl_pkg")
+    latest = mirror.store_latest(spark, store)
+    assert ods.count() == latest.count()
+    assert ods.where("op = 'delete'").count() == latest.where("op = 'delete'").count()
+    assert dict(ods.dtypes)["pw_dot_id"] == "bigint"
