@@ -80,11 +80,19 @@ def source_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 class MirrorStore:
-    """Read access to a mirror store folder."""
+    """Read access to a mirror store folder.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With ``typed_path``, current rows of each table are also kept as one typed
+    Parquet table per source table, so typed reads prune to the columns a job
+    uses instead of reading whole row images.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, typed_path: str | None = None,
+                 typed_tables: tuple[str, ...] = ()):
         self.spark = spark
         self.path = path
+        self.typed_path = typed_path
+        self.typed_tables = set(typed_tables)
 
     def latest(self, table: str | None = None) -> DataFrame:
         """Latest change per key, tombstones included, optionally for one table."""
@@ -97,6 +105,9 @@ class MirrorStore:
 
     def table(self, table: str, exclude: tuple[str, ...] = ()) -> DataFrame:
         """Current rows of one table, typed by the registry; text that does not fit its type is NULL."""
+        keep = [c for c, _ in schemas.columns(table) if c not in exclude]
+        if self.typed_path and table in self.typed_tables:
+            return self.spark.read.schema(schemas.struct_type(table)).parquet(f"{self.typed_path}/{table}").select(*keep)
         return self.state(table).select(*typed_image(F.col("image"), table, exclude))
 
 
@@ -111,19 +122,51 @@ def write_store(latest: DataFrame, path: str) -> None:
     )
 
 
+def write_typed(store: MirrorStore, target: str) -> tuple[str, ...]:
+    """Writes the live rows of every table present in ``store`` as typed tables ``<target>/<table>``.
+
+    Each table reads only its own partition of the store; the tables present
+    are listed from the store's partition folders (at most the 51 registry tables).
+    """
+    from cargolake.sources.layout import committed_partitions
+
+    present = sorted(t for t in committed_partitions(store.spark, store.path, "table_name") if t in schemas.TABLES)
+
+    def write(table: str) -> None:
+        store.state(table).select(*typed_image(F.col("image"), table)).write.mode("overwrite").parquet(
+            f"{target}/{table}")
+
+    run_concurrently(write, present)
+    return tuple(present)
+
+
+def run_concurrently(job, items, threads: int = 8) -> None:
+    """Submits one Spark job per item from a few driver threads, so small jobs share the cluster's cores."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        for future in [pool.submit(job, item) for item in items]:
+            future.result()
+
+
 def build_mirror(
-    spark: SparkSession, source_dir: str, target: str, write_rejects: bool = True
+    spark: SparkSession, source_dir: str, target: str, write_rejects: bool = True, typed: bool = True
 ) -> MirrorStore:
     """Rebuilds every mirror table from retained topics in one batch run.
 
     One shuffle computes the latest change of every key of every table; the
-    result is written once, partitioned by table. Unparsable records go to
-    ``<target>/_rejects``.
+    result is written once, partitioned by table. With ``typed``, each table's
+    live rows are then also written as a typed, column-pruned table. Unparsable
+    records go to ``<target>/_rejects``.
     """
     write_store(latest_by_key(source_changes(spark, source_dir)), f"{target}/store")
     if write_rejects:
         source_rejects(spark, source_dir).write.mode("overwrite").parquet(f"{target}/_rejects")
-    return MirrorStore(spark, f"{target}/store")
+    store = MirrorStore(spark, f"{target}/store")
+    if not typed:
+        return store
+    tables = write_typed(store, f"{target}/typed")
+    return MirrorStore(spark, store.path, f"{target}/typed", tables)
 
 
 _BUILT: dict[tuple[str, str], MirrorStore] = {}

@@ -38,6 +38,16 @@ def committed_subdirs(spark: SparkSession, path: str) -> list[str]:
     return out
 
 
+def committed_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of a partition column present in a committed partitioned table, from its folder names."""
+    fs, p = _hadoop_fs(spark, path)
+    if not fs.exists(p):
+        return []
+    prefix = f"{column}="
+    return [st.getPath().getName()[len(prefix):] for st in fs.listStatus(p)
+            if st.isDirectory() and st.getPath().getName().startswith(prefix)]
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Removes a folder this library created earlier in the same run (staging data)."""
     fs, p = _hadoop_fs(spark, path)
