@@ -39,16 +39,22 @@ def cast_text(text: Column, type_name: str) -> Column:
     raise ValueError(f"unsupported type {type_name!r}")
 
 
-def typed_image(image: Column, table: str, exclude: tuple[str, ...] = ()) -> list[Column]:
+def typed_image(image: Column, table: str, exclude: tuple[str, ...] = (), null_numbers_as_zero: bool = False) -> list[Column]:
     """One typed column per registry column of ``table``, read from a text map by name.
 
     Unknown keys of the image are ignored; a missing key or JSON null gives NULL.
+    ``null_numbers_as_zero`` turns missing numbers into 0 for consumers that need
+    the behaviour of primitive-typed entities (0 can be a real code, so NULL is the default).
     """
-    return [
-        cast_text(image.getItem(c), t).alias(c)
-        for c, t in schemas.columns(table)
-        if c not in exclude
-    ]
+    out = []
+    for c, t in schemas.columns(table):
+        if c in exclude:
+            continue
+        col = cast_text(image.getItem(c), t)
+        if null_numbers_as_zero and t in ("bigint", "int", "double"):
+            col = F.coalesce(col, F.lit(0).cast(schemas.spark_type(t)))
+        out.append(col.alias(c))
+    return out
 
 
 def typed_map_columns(image: Column, table: str, names: list[str]) -> list[Column]:

@@ -78,6 +78,37 @@ def lookup(
     return fact.join(side, fk == F.col(tag), "left").drop(tag)
 
 
+def lookup_via(
+    fact: DataFrame,
+    bridge: DataFrame,
+    dim: DataFrame,
+    fact_key: str,
+    bridge_key: str,
+    bridge_ref: str,
+    dim_key: str,
+    columns: Mapping[str, str],
+) -> DataFrame:
+    """Left join through a many-to-many bridge: the bridge keeps its greatest-id row per key first.
+
+    So a fact row never multiplies, whatever the number of links (a customer with
+    several addresses gets the address of its greatest link id).
+    """
+    link = greatest_per_key(bridge.select("id", bridge_key, bridge_ref), bridge_key)
+    linked = lookup(link.drop("id"), dim, bridge_ref, dim_key, columns)
+    return lookup(fact, linked, fact_key, bridge_key, {c: c for c in columns})
+
+
+def distinct_days(df: DataFrame, day: str = "day") -> DataFrame:
+    """The distinct non-NULL days present in a table (the partitions a refresh must rebuild)."""
+    return df.select(day).where(F.col(day).isNotNull()).distinct()
+
+
+def to_documents(df: DataFrame, id_col: str = "id", time_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
+    """Turns rows into id-keyed JSON documents of all their columns (times as ``time_format`` text)."""
+    options = {"timestampNTZFormat": time_format, "timestampFormat": time_format}
+    return df.select(F.col(id_col).alias("id"), F.to_json(F.struct(*df.columns), options).alias("doc"))
+
+
 def code_slice(codes: DataFrame, code_type: int) -> DataFrame:
     """One dictionary slice as (code_num, code, code_desc): the greatest-id row per integer code."""
     sl = codes.where(F.col("type") == code_type).select(

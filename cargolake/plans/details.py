@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargolake import schemas
-from cargolake.operators.relational import bounded, code_slice, decode_code, greatest_per_key, lookup
+from cargolake.operators.relational import bounded, code_slice, decode_code, greatest_per_key, lookup, lookup_via
 from cargolake.plans.mirror import mirror_for
 from cargolake.session import new_run_dir
 from cargolake.sources.layout import write_keyed_table
@@ -62,8 +62,6 @@ def express_bill_detail(t: Tables, bills: DataFrame | None = None) -> DataFrame:
     codes, small = _codes(t)
 
     customer = t.table("tbl_customer").select("id", "name", "type")
-    addr_map = greatest_per_key(t.table("tbl_consumer_address_map").select("id", "consumer_id", "address_id"), "consumer_id")
-    address_of = lookup(addr_map, t.table("tbl_address"), "address_id", "id", {"caddress": "detail_addr"})
     company = t.table("tbl_company").select("id", "company_name")
     dot_company = lookup(
         greatest_per_key(t.table("tbl_company_dot_map").select("id", "dot_id", "company_id"), "dot_id"),
@@ -75,7 +73,8 @@ def express_bill_detail(t: Tables, bills: DataFrame | None = None) -> DataFrame:
 
     df = bills.withColumnRenamed("type", "_bill_type")
     df = lookup(df, customer, "cid", "id", {"cname": "name", "type": "type"})
-    df = lookup(df, address_of, "cid", "consumer_id", {"caddress": "caddress"})
+    df = lookup_via(df, t.table("tbl_consumer_address_map"), t.table("tbl_address"), "cid", "consumer_id", "address_id",
+                    "id", {"caddress": "detail_addr"})
     df = lookup(df, pkg_dot, "express_number", "pw_bill", {"dot_id": "dot_id", "dot_name": "dot_name", "company_name": "company_name"})
     df = lookup(df, t.table("tbl_courier").select("id", "name"), "eid", "id", {"ename": "name"})
     df = decode_code(df, code_slice(codes, schemas.CODE_ORDER_CHANNEL), "order_channel_id", "order_channel_name", broadcast=small)

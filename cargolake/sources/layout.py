@@ -138,6 +138,24 @@ def hash_bucket(key: F.Column, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def range_label(value: F.Column, bounds: list) -> F.Column:
+    """Label of the half-open range ``[lower, upper)`` a value falls in, given ascending split points.
+
+    ``bounds=[100, 500]`` gives ``(,100)``, ``[100,500)`` and ``[500,)``; NULL stays NULL.
+    """
+    edges = [None, *bounds, None]
+    label = None
+    for lo, hi in zip(edges[:-1], edges[1:]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (value >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (value < F.lit(hi))
+        text = f"{'[' + str(lo) if lo is not None else '('},{str(hi) + ')' if hi is not None else ')'}"
+        label = F.when(cond, F.lit(text)) if label is None else label.when(cond, F.lit(text))
+    return F.when(value.isNotNull(), label)
+
+
 def month_range(ts: F.Column) -> F.Column:
     """Half-open monthly range label ``yyyy-MM`` of a timestamp: [first of month, first of next month)."""
     return F.date_format(F.date_trunc("month", ts), "yyyy-MM")

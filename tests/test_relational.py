@@ -89,3 +89,36 @@ def test_customer_summary_of_empty_input_gives_zero_counts_and_null_ratios(spark
                                    "reg_dt timestamp_ntz, total_amount decimal(18,2)")
     r = customer_summary(df, dt.date(2026, 7, 1)).collect()[0]
     assert (r.customer_count, r.active_customer_count, r.preserve_rate, r.customer_avg_amount) == (0, 0, None, None)
+
+
+def test_lookup_via_a_bridge_uses_the_greatest_link(spark):
+    bills = spark.createDataFrame([(1, 7), (2, 8), (3, None)], "id bigint, cid bigint")
+    links = spark.createDataFrame([(10, 7, 100), (11, 7, 200), (12, 8, 999)], "id bigint, consumer_id bigint, address_id bigint")
+    addresses = spark.createDataFrame([(100, "old"), (200, "new")], "id bigint, detail_addr string")
+    out = relational.lookup_via(bills, links, addresses, "cid", "consumer_id", "address_id", "id", {"caddress": "detail_addr"})
+    assert sorted(tuple(r) for r in out.collect()) == [(1, 7, "new"), (2, 8, None), (3, None, None)]
+
+
+def test_documents_and_days(spark):
+    df = spark.createDataFrame([(1, dt.datetime(2026, 1, 2, 3, 4, 5), None, "2026-01-02"), (2, None, "x", None)],
+                               "id bigint, cdt timestamp_ntz, remark string, day string")
+    docs = {r.id: r.doc for r in relational.to_documents(df.drop("day")).collect()}
+    assert docs[1] == '{"id":1,"cdt":"2026-01-02 03:04:05"}' and docs[2] == '{"id":2,"remark":"x"}'
+    assert [r.day for r in relational.distinct_days(df).collect()] == ["2026-01-02"]
+
+
+def test_range_labels_are_half_open(spark):
+    from cargolake.sources.layout import range_label
+
+    df = spark.createDataFrame([(99,), (100,), (499,), (500,), (None,)], "v int")
+    out = [r.l for r in df.select(range_label(F.col("v"), [100, 500]).alias("l")).collect()]
+    assert out == ["(,100)", "[100,500)", "[100,500)", "[500,)", None]
+
+
+def test_null_numbers_can_be_read_as_zero(spark):
+    from cargolake.functions.casting import typed_image
+
+    df = spark.createDataFrame([({"id": "1", "order_channel_id": None},)], "image map<string,string>")
+    strict = df.select(*typed_image(F.col("image"), "tbl_express_bill")).first()
+    zeroed = df.select(*typed_image(F.col("image"), "tbl_express_bill", null_numbers_as_zero=True)).first()
+    assert strict.order_channel_id is None and zeroed.order_channel_id == 0 and zeroed.remark is None
