@@ -104,7 +104,7 @@ def route_by_table_job(spark: SparkSession, source_dir: str) -> DataFrame:
     decoded = decode.parse_ogg(_ogg(spark, source_dir)).withColumn("table_name", cdc.ogg_table_name(F.col("table")))
     routed = decoded.where(F.col("table_name").isin(list(schemas.OGG_TABLES)))
     path = new_run_dir(spark, "route_by_table")
-    routed.write.mode("overwrite").partitionBy("table_name").parquet(path)
+    routed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("table_name").parquet(path)
     logs = spark.read.schema(routed.schema).parquet(path)
     return logs.groupBy("table_name").agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("pos").alias("distinct_changes")

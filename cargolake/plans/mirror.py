@@ -117,6 +117,7 @@ def write_store(latest: DataFrame, path: str) -> None:
         latest.select(*[f.name for f in STORE_SCHEMA.fields])
         .hint("rebalance", "table_name")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("table_name")
         .parquet(path)
     )

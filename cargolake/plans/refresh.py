@@ -25,7 +25,7 @@ from cargolake.plans.details import Tables
 from cargolake.plans.mirror import mirror_for
 from cargolake.plans.reports import express_bill_summary
 from cargolake.session import new_run_dir
-from cargolake.sources.layout import ensure_table, replace_table
+from cargolake.sources.layout import ensure_table, replace_table, write_keyed_table
 
 DETAIL = "express_bill_detail"
 REPORT = "express_bill_daily_report"
@@ -74,11 +74,9 @@ def refresh_full(spark: SparkSession, t: Tables, warehouse: str) -> DataFrame:
     """Full rebuild: replaces the detail table from all current bills, then rewrites every report row."""
     detail_path, report_path = f"{warehouse}/{DETAIL}", f"{warehouse}/{REPORT}"
     detail = details.express_bill_detail(t)
-    replace_table(detail, detail_path, partition_by="day")
-    stored = _stored(spark, detail_path, detail.schema)
-    report = express_bill_summary(stored)
-    replace_table(report, report_path)
-    return _stored(spark, report_path, report.schema)
+    # Neither result reads the table it replaces, so both are written in place without staging.
+    stored = write_keyed_table(detail, detail_path, partition_by="day")
+    return write_keyed_table(express_bill_summary(stored), report_path)
 
 
 DAILY_AS_OF = dt.date(2026, 6, 1)

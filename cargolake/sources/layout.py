@@ -84,7 +84,8 @@ def write_keyed_table(
     writer_df = checked.hint("rebalance", partition_by) if partition_by else checked
     writer = writer_df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(partition_by)
+        # The whole table is written: stale partitions of an earlier run must not survive.
+        writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "static")
     writer.parquet(path)
     schema = T.StructType([f for f in df.schema.fields if f.name != partition_by] + (
         [df.schema[partition_by]] if partition_by else []))
@@ -104,8 +105,7 @@ def replace_table(df: DataFrame, path: str, partition_by: str | None = None, dyn
     writer = staged.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     writer.parquet(path)
     remove_own_path(spark, staging)
 
@@ -181,5 +181,6 @@ def write_partitioned(
     if hash_by:
         out = out.withColumn("bucket", hash_bucket(F.col(hash_by), buckets))
         parts.append("bucket")
-    out.repartition(*parts).write.mode("overwrite").partitionBy(*parts).parquet(path)
+    out.repartition(*parts).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        *parts).parquet(path)
     return read_stored(df.sparkSession, path, out.select(*[c for c in out.columns if c not in parts], *parts).schema).select(*out.columns)

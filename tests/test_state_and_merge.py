@@ -109,3 +109,20 @@ def test_evolve_and_update_where(spark):
     assert {r.priority for r in evolved.collect()} == {0}
     updated = merge.update_where(df, F.col("flag") == "0", {"a": F.lit("hit")})
     assert sorted((r.id, r.a) for r in updated.collect()) == [(1, "x"), (2, "hit"), (3, "z")]
+
+
+def test_full_write_replaces_stale_partitions_and_dynamic_replace_keeps_others(spark, scratch_dir):
+    from cargolake.sources.layout import replace_table, write_keyed_table
+
+    path = f"{scratch_dir}/t"
+    first = spark.createDataFrame([(1, "d1"), (2, "d2")], "id bigint, day string")
+    write_keyed_table(first, path, partition_by="day")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        again = write_keyed_table(spark.createDataFrame([(3, "d3")], "id bigint, day string"), path, partition_by="day")
+        assert sorted(tuple(r) for r in again.collect()) == [(3, "d3")]
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    replace_table(spark.createDataFrame([(4, "d4")], "id bigint, day string"), path, partition_by="day", dynamic=True)
+    stored = spark.read.schema("id bigint, day string").parquet(path)
+    assert sorted(tuple(r) for r in stored.collect()) == [(3, "d3"), (4, "d4")]
