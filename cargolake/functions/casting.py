@@ -56,8 +56,3 @@ def typed_image(image: Column, table: str, exclude: tuple[str, ...] = (), null_n
         out.append(col.alias(c))
     return out
 
-
-def typed_map_columns(image: Column, table: str, names: list[str]) -> list[Column]:
-    """Typed columns for a subset of a table's columns."""
-    types = dict(schemas.columns(table))
-    return [cast_text(image.getItem(c), types[c]).alias(c) for c in names]

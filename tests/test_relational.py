@@ -122,3 +122,9 @@ def test_null_numbers_can_be_read_as_zero(spark):
     strict = df.select(*typed_image(F.col("image"), "tbl_express_bill")).first()
     zeroed = df.select(*typed_image(F.col("image"), "tbl_express_bill", null_numbers_as_zero=True)).first()
     assert strict.order_channel_id is None and zeroed.order_channel_id == 0 and zeroed.remark is None
+
+
+def test_count_by_groups_and_whole_table(spark):
+    df = spark.createDataFrame([("a",), ("a",), (None,)], "k string")
+    assert sorted((r.k or "", r["count"]) for r in relational.count_by(df, ["k"]).collect()) == [("", 1), ("a", 2)]
+    assert relational.count_by(df).first()["count"] == 3

@@ -80,6 +80,9 @@ def test_batch_rebuild_equals_one_stream_over_the_same_records(spark, scratch_di
     store, ckpt = f"{scratch_dir}/store", f"{scratch_dir}/ckpt"
     mirror.run_to_end(mirror.mirror_stream(read_change_stream(spark, src), store, ckpt, "rebuild_test"))
     streamed = mirror.store_state(spark, store)
+    typed = mirror.StreamingMirrorStore(spark, store).table("tbl_pkg")
+    assert typed.count() == streamed.where("table_name = 'tbl_pkg'").count()
+    assert dict(typed.dtypes)["pw_dot_id"] == "bigint"
     records = spark.read.schema(RECORD_SCHEMA).parquet(src)
     expected = latest_by_key(ogg_store_changes(records)).where(F.col("op") != "delete")
     assert _state(streamed) == _state(expected)
