@@ -14,6 +14,7 @@ so a detail job reads only the tables it joins.
 from __future__ import annotations
 
 import os
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -171,15 +172,17 @@ def build_mirror(
 
 
 _BUILT: dict[tuple[str, str], MirrorStore] = {}
+_BUILD_LOCK = threading.Lock()
 
 
 def mirror_for(spark: SparkSession, source_dir: str) -> MirrorStore:
     """The mirror store of ``source_dir``, built once per application and reused by later jobs."""
     key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
-    store = _BUILT.get(key)
-    if store is None:
-        store = build_mirror(spark, source_dir, new_run_dir(spark, "mirror"), write_rejects=False)
-        _BUILT[key] = store
+    with _BUILD_LOCK:
+        store = _BUILT.get(key)
+        if store is None:
+            store = build_mirror(spark, source_dir, new_run_dir(spark, "mirror"), write_rejects=False)
+            _BUILT[key] = store
     return store
 
 
