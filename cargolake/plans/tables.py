@@ -116,10 +116,12 @@ def ensure_and_drop_table_job(spark: SparkSession, source_dir: str) -> DataFrame
     changes = typed_change_rows_job(spark, source_dir).drop("kafka_partition", "kafka_offset", "seq")
     path = new_run_dir(spark, "ensure_and_drop") + "/tbl_express_bill"
     schema = layout.ensure_table(spark, changes, path, keys=["id"], drop=("op",))
-    layout.ensure_table(spark, changes, path, keys=["id"], drop=("op",))
-    created = spark.read.schema(schema).parquet(path)
+    again = layout.ensure_table(spark, changes, path, keys=["id"], drop=("op",))
+    if again != schema or spark.read.schema(schema).parquet(path).columns != schema.names:
+        raise RuntimeError(f"table at {path} does not have the schema it was created with")
     layout.drop_table(spark, path)
-    rows = [(i + 1, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(created.schema.fields)]
+    # Files read back as nullable, so the declared schema of the created table is reported.
+    rows = [(i + 1, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(schema.fields)]
     return spark.createDataFrame(rows, "ordinal int, column_name string, data_type string, nullable boolean")
 
 
