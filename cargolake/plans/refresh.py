@@ -7,8 +7,9 @@ The express bill subject keeps two stored tables under a warehouse folder:
 
 A daily run builds the detail rows of the previous day's bills (joined with the
 full current dimensions), upserts them by id with dynamic partition overwrite
-(only the touched day partitions are rewritten) and recomputes that day's
-report row from the stored detail table. A full run replaces both tables.
+(only the touched day partitions are rewritten, including the day a changed
+bill moved away from) and recomputes that day's report row from the stored
+detail table. A full run replaces both tables.
 Both are safe to re-run: the same input gives the same tables.
 """
 
@@ -25,7 +26,7 @@ from cargolake.plans.details import Tables
 from cargolake.plans.mirror import mirror_for
 from cargolake.plans.reports import express_bill_summary
 from cargolake.session import new_run_dir
-from cargolake.sources.layout import ensure_table, replace_table, write_keyed_table
+from cargolake.sources.layout import ensure_table, replace_table, upsert_partitioned, write_keyed_table
 
 DETAIL = "express_bill_detail"
 REPORT = "express_bill_daily_report"
@@ -55,12 +56,7 @@ def refresh_daily(spark: SparkSession, t: Tables, warehouse: str, as_of: dt.date
     ensure_table(spark, spark.createDataFrame([], report_schema), report_path, keys=["id"])
 
     rows = details.express_bill_detail(t, bills=increment(t.table("tbl_express_bill"), as_of))
-    stored = _stored(spark, detail_path, detail_schema)
-    moved_days = stored.join(rows.select("id"), "id", "left_semi").select("day")
-    touched = rows.select("day").union(moved_days).distinct().select(F.col("day").alias("_day"))
-    kept = stored.join(touched, F.col("day").eqNullSafe(F.col("_day")), "left_semi").join(
-        rows.select("id"), "id", "left_anti")
-    replace_table(kept.unionByName(rows), detail_path, partition_by="day", dynamic=True)
+    upsert_partitioned(rows, detail_path, detail_schema, key="id", partition_by="day")
 
     day = f"{as_of - dt.timedelta(days=1):%Y-%m-%d}"
     stored = _stored(spark, detail_path, detail_schema)

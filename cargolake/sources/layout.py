@@ -110,6 +110,31 @@ def replace_table(df: DataFrame, path: str, partition_by: str | None = None, dyn
     remove_own_path(spark, staging)
 
 
+def upsert_partitioned(rows: DataFrame, path: str, schema: T.StructType, key: str = "id",
+                       partition_by: str = "day") -> None:
+    """Upserts rows by key into a table partitioned by ``partition_by``, rewriting only touched partitions.
+
+    Touched partitions are those of the new rows and those where the stored rows
+    of the same keys live (a row whose partition value changed moves). They are
+    replaced with dynamic partition overwrite; a touched partition left without
+    rows is overwritten with an empty file set, so no stale copy of a moved row
+    survives. The list of emptied partitions is bounded by the partitions touched.
+    """
+    spark = rows.sparkSession
+    stored = spark.read.schema(schema).parquet(path)
+    part = F.col(partition_by)
+    moved_from = stored.join(rows.select(key), key, "left_semi").select(partition_by)
+    touched = rows.select(partition_by).union(moved_from).distinct().select(part.alias("_part"))
+    kept = stored.join(touched, part.eqNullSafe(F.col("_part")), "left_semi").join(rows.select(key), key, "left_anti")
+    content = kept.unionByName(rows.select(*schema.names))
+    present = content.select(part.alias("_part")).distinct()
+    emptied = [r._part for r in touched.join(present, "_part", "left_anti").collect() if r._part is not None]
+    replace_table(content, path, partition_by=partition_by, dynamic=True)
+    data_schema = T.StructType([f for f in schema.fields if f.name != partition_by])
+    for value in emptied:
+        spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path}/{partition_by}={value}")
+
+
 def ensure_table(spark: SparkSession, df: DataFrame, path: str, keys: list[str], drop: tuple[str, ...] = ("op",)) -> T.StructType:
     """Creates an empty table from a DataFrame's schema if absent, keys non-nullable, minus ``drop``.
 

@@ -126,3 +126,18 @@ def test_full_write_replaces_stale_partitions_and_dynamic_replace_keeps_others(s
     replace_table(spark.createDataFrame([(4, "d4")], "id bigint, day string"), path, partition_by="day", dynamic=True)
     stored = spark.read.schema("id bigint, day string").parquet(path)
     assert sorted(tuple(r) for r in stored.collect()) == [(3, "d3"), (4, "d4")]
+
+
+def test_partitioned_upsert_moves_rows_and_clears_emptied_partitions(spark, scratch_dir):
+    from cargolake.sources.layout import upsert_partitioned, write_keyed_table
+
+    schema_ddl = "id bigint, v string, day string"
+    path = f"{scratch_dir}/detail"
+    write_keyed_table(spark.createDataFrame([(1, "a", "d1"), (2, "b", "d2"), (3, "c", "d2")], schema_ddl), path,
+                      partition_by="day")
+    schema = spark.createDataFrame([], schema_ddl).schema
+    rows = spark.createDataFrame([(1, "a2", "d3"), (2, "b2", "d2")], schema_ddl)
+    for _ in range(2):
+        upsert_partitioned(rows, path, schema)
+        stored = sorted(tuple(r) for r in spark.read.schema(schema).parquet(path).collect())
+        assert stored == [(1, "a2", "d3"), (2, "b2", "d2"), (3, "c", "d2")]
