@@ -103,7 +103,12 @@ def parse_ogg(df: DataFrame, value: str = "value") -> DataFrame:
 
     Output: kafka_partition, kafka_offset, table, op_type, op_ts, current_ts, pos, before, after.
     """
-    env = with_ogg_envelope(df, value).where("_parsable")
+    return ogg_from_envelope(with_ogg_envelope(df, value))
+
+
+def ogg_from_envelope(enveloped: DataFrame) -> DataFrame:
+    """Envelope columns of the parsable records of :func:`with_ogg_envelope` output."""
+    env = enveloped.where("_parsable")
     return env.select(
         "kafka_partition",
         "kafka_offset",
@@ -117,7 +122,12 @@ def parse_canal(df: DataFrame, value: str = "value") -> DataFrame:
     Schema changes (``isDdl``) and events without data give no rows. ``old`` is
     the element of the event's ``old`` list at the same position, or NULL.
     """
-    env = with_canal_envelope(df, value).where("_parsable").select("kafka_partition", "kafka_offset", "_env.*")
+    return canal_from_envelope(with_canal_envelope(df, value))
+
+
+def canal_from_envelope(enveloped: DataFrame) -> DataFrame:
+    """One row per element of ``data`` of the parsable, non-DDL events of :func:`with_canal_envelope` output."""
+    env = enveloped.where("_parsable").select("kafka_partition", "kafka_offset", "_env.*")
     env = env.where(~F.coalesce(F.col("isDdl"), F.lit(False)))
     rows = env.select(
         "kafka_partition",
@@ -168,7 +178,12 @@ def ogg_changes(df: DataFrame, value: str = "value") -> DataFrame:
     Output: table_name, raw_table, raw_op, op, seq (pos), op_ts, id, image,
     before, after, kafka_partition, kafka_offset. Only changes with an image.
     """
-    decoded = row_image(parse_ogg(df, value))
+    return ogg_changes_from_envelope(with_ogg_envelope(df, value))
+
+
+def ogg_changes_from_envelope(enveloped: DataFrame) -> DataFrame:
+    """:func:`ogg_changes` of records already decoded by :func:`with_ogg_envelope`."""
+    decoded = row_image(ogg_from_envelope(enveloped))
     return decoded.select(
         cdc.ogg_table_name(F.col("table")).alias("table_name"),
         F.col("table").alias("raw_table"),
@@ -192,7 +207,12 @@ def canal_changes(df: DataFrame, value: str = "value") -> DataFrame:
     ord (a text key that sorts like ``(es, batch_id, row_pos)``), image, old,
     kafka_partition, kafka_offset.
     """
-    rows = parse_canal(df, value)
+    return canal_changes_from_envelope(with_canal_envelope(df, value))
+
+
+def canal_changes_from_envelope(enveloped: DataFrame) -> DataFrame:
+    """:func:`canal_changes` of records already decoded by :func:`with_canal_envelope`."""
+    rows = canal_from_envelope(enveloped)
     return rows.select(
         cdc.canal_table_name(F.col("table")).alias("table_name"),
         F.col("table").alias("raw_table"),

@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import threading
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +25,7 @@ from cargolake import schemas
 from cargolake.functions.casting import typed_image
 from cargolake.operators import decode, state
 from cargolake.session import new_run_dir
-from cargolake.sources.topics import read_table, read_topic
+from cargolake.sources.topics import read_topic
 
 OGG_TOPICS = ("ogg_base_load", "ogg_messages")
 CANAL_TOPICS = ("canal_messages",)
@@ -44,13 +45,21 @@ _CHANGE_COLUMNS = ["table_name", "id", "seq", "ord", "op", "image"]
 
 def ogg_store_changes(records: DataFrame) -> DataFrame:
     """GoldenGate records -> store-shaped changes of the 48 registry tables."""
-    changes = decode.known_tables(decode.ogg_changes(records))
+    return ogg_store_changes_from_envelope(decode.with_ogg_envelope(records))
+
+
+def ogg_store_changes_from_envelope(enveloped: DataFrame) -> DataFrame:
+    changes = decode.known_tables(decode.ogg_changes_from_envelope(enveloped))
     return changes.select("table_name", "id", "seq", F.col("seq").alias("ord"), "op", "image")
 
 
 def canal_store_changes(records: DataFrame) -> DataFrame:
     """Canal records -> store-shaped row changes of the three CRM tables."""
-    changes = decode.canal_changes(records)
+    return canal_store_changes_from_envelope(decode.with_canal_envelope(records))
+
+
+def canal_store_changes_from_envelope(enveloped: DataFrame) -> DataFrame:
+    changes = decode.canal_changes_from_envelope(enveloped)
     return changes.where(F.col("table_name").isin(list(schemas.CRM_TABLES))).select(*_CHANGE_COLUMNS)
 
 
@@ -59,25 +68,24 @@ def latest_by_key(changes: DataFrame) -> DataFrame:
     return state.latest_changes(changes, ["table_name", "id"], order="ord", carry=["seq", "op", "image"])
 
 
-def source_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All changes of both topics in store shape, read from retained topic tables."""
+def source_envelopes(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(GoldenGate, Canal) records of the retained topics with their envelopes decoded."""
+    cols = ["topic", "kafka_partition", "kafka_offset", "value"]
     ogg = None
     for name in OGG_TOPICS:
-        df = read_topic(spark, source_dir, name)
+        df = read_topic(spark, source_dir, name).select(*cols)
         ogg = df if ogg is None else ogg.unionByName(df)
-    canal = read_topic(spark, source_dir, CANAL_TOPICS[0])
-    return ogg_store_changes(ogg).unionByName(canal_store_changes(canal))
+    canal = read_topic(spark, source_dir, CANAL_TOPICS[0]).select(*cols)
+    return decode.with_ogg_envelope(ogg), decode.with_canal_envelope(canal)
 
 
-def source_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Non-blank records of all topics that do not decode."""
-    cols = ["topic", "kafka_partition", "kafka_offset", "value"]
-    ogg = [decode.rejects(decode.with_ogg_envelope(read_table(spark, source_dir, n, cols))) for n in OGG_TOPICS]
-    canal = decode.rejects(decode.with_canal_envelope(read_table(spark, source_dir, CANAL_TOPICS[0], cols)))
-    out = canal
-    for df in ogg:
-        out = out.unionByName(df)
-    return out
+def changes_from_envelopes(ogg: DataFrame, canal: DataFrame) -> DataFrame:
+    return ogg_store_changes_from_envelope(ogg).unionByName(canal_store_changes_from_envelope(canal))
+
+
+def source_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All changes of both topics in store shape, read from retained topic tables."""
+    return changes_from_envelopes(*source_envelopes(spark, source_dir))
 
 
 class MirrorStore:
@@ -161,9 +169,17 @@ def build_mirror(
     live rows are then also written as a typed, column-pruned table. Unparsable
     records go to ``<target>/_rejects``.
     """
-    write_store(latest_by_key(source_changes(spark, source_dir)), f"{target}/store")
+    ogg, canal = source_envelopes(spark, source_dir)
     if write_rejects:
-        source_rejects(spark, source_dir).write.mode("overwrite").parquet(f"{target}/_rejects")
+        # Decode once: the decoded records feed both the rejects table and the state.
+        ogg, canal = ogg.persist(StorageLevel.MEMORY_AND_DISK), canal.persist(StorageLevel.MEMORY_AND_DISK)
+        decode.rejects(ogg).unionByName(decode.rejects(canal)).write.mode("overwrite").parquet(f"{target}/_rejects")
+    try:
+        write_store(latest_by_key(changes_from_envelopes(ogg, canal)), f"{target}/store")
+    finally:
+        if write_rejects:
+            ogg.unpersist()
+            canal.unpersist()
     store = MirrorStore(spark, f"{target}/store")
     if not typed:
         return store

@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from cargolake.operators import decode
-from cargolake.plans.mirror import build_mirror, latest_by_key, ogg_store_changes
+from cargolake.plans.mirror import build_mirror, latest_by_key, ogg_store_changes, ogg_store_changes_from_envelope
 from cargolake.sources.topics import LINE_SCHEMA, RECORD_SCHEMA, read_change_stream, read_line_stream
 from cargolake.streaming import mirror
 from cargolake.streaming.words import TotalsSink, running_counts
@@ -62,15 +62,15 @@ def test_mirror_stream_survives_a_failed_batch_and_equals_a_batch_rebuild(spark,
             return False
         return True
 
-    assert not run(FailOnce(store, ogg_store_changes, decode.with_ogg_envelope, compact_every=2))
-    assert run(FailOnce(store, ogg_store_changes, decode.with_ogg_envelope, compact_every=2))
+    assert not run(FailOnce(store, ogg_store_changes_from_envelope, decode.with_ogg_envelope, compact_every=2))
+    assert run(FailOnce(store, ogg_store_changes_from_envelope, decode.with_ogg_envelope, compact_every=2))
 
     records = spark.read.schema(RECORD_SCHEMA).parquet(src)
     expected = latest_by_key(ogg_store_changes(records)).where(F.col("op") != "delete")
     assert _state(mirror.store_state(spark, store)) == _state(expected)
 
     early = spark.createDataFrame(records.where(F.col("kafka_offset") < 20).collect(), RECORD_SCHEMA)
-    mirror.MirrorSink(store, ogg_store_changes, decode.with_ogg_envelope, compact_every=0)(early, 99)
+    mirror.MirrorSink(store, ogg_store_changes_from_envelope, decode.with_ogg_envelope, compact_every=0)(early, 99)
     assert _state(mirror.store_state(spark, store)) == _state(expected)
 
 
