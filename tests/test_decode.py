@@ -67,3 +67,13 @@ def test_prefilter_reads_only_the_table_field(spark):
               '{"table":"SHIPDB.tbl_waybill","af', None, ogg("tbl_express_bill", "D", 3, before={"id": 3})]
     kept = decode.prefilter_tables(frame(spark, values), ["tbl_express_bill", "tbl_waybill"])
     assert sorted(r.kafka_offset for r in kept.collect()) == [0, 4]
+
+
+def test_spread_repartitions_only_inputs_with_fewer_splits_than_cores(spark):
+    from cargolake.sources.topics import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    few = spark.range(10).coalesce(1)
+    many = spark.range(10).repartition(cores * 2)
+    assert spread(few).rdd.getNumPartitions() == cores
+    assert spread(many).rdd.getNumPartitions() == cores * 2
