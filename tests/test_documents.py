@@ -7,7 +7,7 @@ import pytest
 
 import compare
 from cargolake.reference_sql import SQL_DIR
-from cargolake.streaming.jobs import bill_document_stream_job
+from cargolake.streaming.jobs import bill_document_stream_job, bill_documents_batch_job
 
 
 def _current_rows(source, table):
@@ -22,11 +22,12 @@ def _as_doc_value(v):
     return v
 
 
+@pytest.mark.parametrize("job", [bill_document_stream_job, bill_documents_batch_job])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_documents_match_current_rows(spark, scale):
+def test_documents_match_current_rows(spark, scale, job):
     source = compare.data_dir(scale)
     docs = {}
-    for r in bill_document_stream_job(spark, source).collect():
+    for r in job(spark, source).collect():
         docs[(r.table_name, r.id)] = json.loads(r.doc)
     for table in ("tbl_express_bill", "tbl_waybill"):
         current = _current_rows(source, table)
