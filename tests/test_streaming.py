@@ -135,3 +135,15 @@ def test_landing_writes_typed_ods_tables_with_soft_deletes(spark, scratch_dir):
     assert ods.count() == latest.count()
     assert ods.where("op = 'delete'").count() == latest.where("op = 'delete'").count()
     assert dict(ods.dtypes)["pw_dot_id"] == "bigint"
+
+
+def test_compaction_keeps_the_state(spark, scratch_dir):
+    rows = _change_log(seed=21)
+    src = _write_files(spark, rows, RECORD_SCHEMA, f"{scratch_dir}/topic", parts=3)
+    store, ckpt = f"{scratch_dir}/store", f"{scratch_dir}/ckpt"
+    query = mirror.mirror_stream(read_change_stream(spark, src, max_files_per_trigger=1), store, ckpt, "compaction_test",
+                                 compact_every=0)
+    mirror.run_to_end(query)
+    before = _state(mirror.store_state(spark, store))
+    assert mirror.compact_all(spark, store) == 2
+    assert _state(mirror.store_state(spark, store)) == before
