@@ -74,3 +74,12 @@ def test_a_null_key_fails_a_keyed_write(spark, scratch_dir):
     bad = spark.createDataFrame([(1, "a"), (None, "b")], "id bigint, v string")
     with pytest.raises(Exception):
         write_keyed_table(bad, f"{scratch_dir}/t")
+
+
+def test_stream_preview_keeps_a_few_decoded_rows_per_batch(spark):
+    from cargolake.streaming.jobs import stream_preview_job
+
+    rows = stream_preview_job(spark, compare.data_dir("sf0.01"))
+    assert 0 < rows.count() <= 5
+    assert rows.columns == ["kafka_partition", "kafka_offset", "table", "op_type", "op_ts", "current_ts", "pos",
+                            "before", "after"]
