@@ -117,7 +117,7 @@ UPDATE_AS_OF = dt.datetime(2026, 1, 1)
 def update_where_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Marks overdue bills: where ``timeout_dt`` is before the as-of time and the flag is 0, set flag 1 and ``udt``."""
     bills = current_bills(spark, source_dir)
-    as_of = F.lit(UPDATE_AS_OF).cast("timestamp_ntz")
+    as_of = F.lit(UPDATE_AS_OF.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     predicate = (F.col("timeout_dt") < as_of) & (F.col("is_collect_package_timeout") == 0)
     return merge.update_where(bills, predicate, {"is_collect_package_timeout": F.lit(1), "udt": as_of})
 

@@ -83,3 +83,17 @@ def test_stream_preview_keeps_a_few_decoded_rows_per_batch(spark):
     assert 0 < rows.count() <= 5
     assert rows.columns == ["kafka_partition", "kafka_offset", "table", "op_type", "op_ts", "current_ts", "pos",
                             "before", "after"]
+
+
+def test_times_do_not_depend_on_the_session_time_zone(spark):
+    from cargolake.plans.keyed import update_where_job
+
+    source = compare.data_dir("sf0.01")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        shifted = {r.id: (r.udt, r.cdt) for r in update_where_job(spark, source).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    plain = {r.id: (r.udt, r.cdt) for r in update_where_job(spark, source).collect()}
+    assert shifted == plain
+    assert dt.datetime(2026, 1, 1) in {u for u, _ in plain.values()}
