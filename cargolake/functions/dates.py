@@ -75,6 +75,21 @@ def parse_mixed_timestamp(raw: Column) -> Column:
     )
 
 
+def _ms_of_day(t: Column) -> Column:
+    return (F.hour(t) * 3_600_000 + F.minute(t) * 60_000
+            + F.floor(F.date_part(F.lit("SECOND"), t) * 1000)).cast("bigint")
+
+
+def elapsed_ms(start: Column, end: Column) -> Column:
+    """Milliseconds from ``start`` to ``end`` on the wall clock, whatever the session time zone.
+
+    Built from the calendar-day difference and the time of day, so daylight-saving
+    changes of the session zone never add or remove an hour.
+    """
+    days = F.datediff(F.to_date(end), F.to_date(start)).cast("bigint")
+    return days * 86_400_000 + _ms_of_day(end) - _ms_of_day(start)
+
+
 def with_elapsed(df: DataFrame, start: str, end: str, as_of: dt.datetime) -> DataFrame:
     """Adds elapsed time between two times, their earlier/later, an in-effect flag and shifted times.
 
@@ -86,7 +101,7 @@ def with_elapsed(df: DataFrame, start: str, end: str, as_of: dt.datetime) -> Dat
     s, p = F.col(start), F.col(end)
     known = s.isNotNull() & p.isNotNull()
     at = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    ms = F.timestamp_diff("MILLISECOND", s, p)
+    ms = elapsed_ms(s, p)
     return df.select(
         "*",
         ms.alias("elapsed_ms"),

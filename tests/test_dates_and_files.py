@@ -89,3 +89,14 @@ def test_calendar_attributes_of_known_days(spark):
     sunday = out[dt.date(2026, 1, 4)]
     assert (sunday.iso_week, sunday.weekday, sunday.week_end, sunday.previous_month_start) == (
         1, 7, dt.date(2026, 1, 4), dt.date(2025, 12, 1))
+
+
+def test_elapsed_ignores_daylight_saving_of_the_session_zone(spark):
+    s, p = dt.datetime(2026, 3, 8, 1, 30, 0, 250000), dt.datetime(2026, 3, 8, 3, 45)
+    df = spark.createDataFrame([(1, s, p)], "id bigint, s timestamp_ntz, p timestamp_ntz")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        r = with_elapsed(df, "s", "p", dt.datetime(2026, 3, 1)).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert r.elapsed_ms == int((p - s).total_seconds() * 1000)
