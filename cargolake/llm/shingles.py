@@ -29,7 +29,7 @@ _LETTER = mixed((_LOWER + np.uint64(1)) * _ODD)
 
 
 @lru_cache(maxsize=4)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64."""
     inverse = np.uint64(pow(int(_BASE), -1, 2**64))
     step = lambda b: np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(n - 1, b, np.uint64)]))
@@ -46,7 +46,7 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     space = _SPACE[data]
     edge = np.flatnonzero(np.diff(np.concatenate([[True], space, [True]])))
     starts, stops = edge[::2], edge[1::2]
-    power, inverse = _powers(1 << (len(data) - 1).bit_length())
+    power, inverse = powers(1 << (len(data) - 1).bit_length())
     total = np.append(np.uint64(0), np.cumsum(_LETTER[data] * power[: len(data)], dtype=np.uint64))
     hashes = mixed((total[stops] - total[starts]) * inverse[starts] + (stops - starts).astype(np.uint64) * _ODD)
     return hashes, np.searchsorted(starts, ends)
@@ -59,7 +59,7 @@ def shingle_sets(texts: list[str], width: int = SHINGLE_WORDS) -> list[np.ndarra
     at, stop = np.arange(len(words)), np.repeat(ends[1:], counts)
     length = np.minimum(stop - at, width)
     hashes, padded = length.astype(np.uint64) * _ODD, np.append(words, np.zeros(width, np.uint64))
-    factors = _ODD * _powers(width)[0]
+    factors = _ODD * powers(width)[0]
     for j in range(width):
         hashes += np.where(j < length, padded[j : j + len(words)], np.uint64(0)) * factors[j]
     hashes = mixed(hashes)
