@@ -3,7 +3,7 @@
 All strings of 100 bytes that hold the same lowest-hashed short string, their anchor, form one stretch of a document.
 Equal strings have equal anchors at the same place, so only stretches whose anchor occurs twice are looked at again.
 Where a whole stretch is repeated, its first place is enough to decide; only stretches that differ around the same
-anchor are taken apart into their single strings. All comparisons are minima per key, which combine before the
+anchor are cut into groups of a few strings, and those again into single strings. All comparisons are minima per key, which combine before the
 shuffle, so a passage that a third of all documents share is no heavier than any other.
 """
 
@@ -22,10 +22,12 @@ from cargolake.llm.word_bpe import text_slices
 
 LENGTH = 100
 ANCHOR = 24
+GROUPS = (8, 1)
 SLICE_BYTES = 500_000
 
 _BYTES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 PLACE = ["doc_id", "row", "start"]
+PARTS = "doc_id bigint, row bigint, found array<struct<core: bigint, whole: bigint, start: int, strings: int, lead: int>>"
 
 
 class HashedTexts:
@@ -67,40 +69,59 @@ def _lists(owner: np.ndarray, texts: int, **columns: np.ndarray) -> pa.Array:
 
 
 def _stretches(docs: DataFrame) -> DataFrame:
-    """``doc_id, row`` and ``anchor, whole`` (hashes), ``start`` and ``strings`` (their number) of all stretches."""
+    """All stretches as parts of documents.
+
+    A part has ``doc_id, row``, its first ``start``, its number of ``strings``, the distance ``lead`` from there to the anchor,
+    and hashes of the bytes that all its strings share (``core``) and of all its bytes (``whole``).
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, SLICE_BYTES):
             hashed = HashedTexts(texts)
             owner, start, strings, anchor = hashed.stretches()
             found = _lists(
-                owner, len(texts), anchor=hashed.hashes(anchor, anchor + ANCHOR).view(np.int64),
+                owner, len(texts), core=hashed.hashes(anchor, anchor + ANCHOR).view(np.int64),
                 whole=hashed.hashes(start, start + strings + LENGTH - 1).view(np.int64) ^ (anchor - start),
-                start=(start - hashed.ends[owner]).astype(np.int32), strings=strings.astype(np.int32))
+                start=(start - hashed.ends[owner]).astype(np.int32), strings=strings.astype(np.int32), lead=(anchor - start).astype(np.int32))
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], found], names=["doc_id", "row", "found"])
 
-    schema = "doc_id bigint, row bigint, found array<struct<anchor: bigint, whole: bigint, start: int, strings: int>>"
-    return docs.select("doc_id", "row", "text").mapInArrow(run, schema).select("doc_id", "row", F.inline("found"))
+    return docs.select("doc_id", "row", "text").mapInArrow(run, PARTS).select("doc_id", "row", F.inline("found"))
 
 
-def _single_strings(docs: DataFrame) -> DataFrame:
-    """``string`` (hash), ``doc_id, row, start`` of every string in the stretches listed in the column ``wanted``."""
+def _cut(docs: DataFrame, size: int) -> DataFrame:
+    """Smaller parts of those listed in the column ``wanted``: up to ``size`` strings whose distances to the anchor go together."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, SLICE_BYTES):
             hashed, wanted = HashedTexts(texts), part.column(2)
-            pairs = wanted.flatten()
-            at = wanted.value_lengths().to_numpy(zero_copy_only=False)
-            owner, counts = np.repeat(np.arange(len(texts)), at), pairs.field("strings").to_numpy().astype(np.int64)
+            listed = wanted.flatten()
+            column = lambda name: listed.field(name).to_numpy().astype(np.int64)
+            owner, counts = np.repeat(np.arange(len(texts)), wanted.value_lengths().to_numpy(zero_copy_only=False)), column("strings")
             inner = np.arange(int(counts.sum())) - np.repeat(counts.cumsum() - counts, counts)
-            start = np.repeat(pairs.field("start").to_numpy().astype(np.int64), counts) + inner
-            owner = np.repeat(owner, counts)
-            begin = start + hashed.ends[owner]
-            found = _lists(owner, len(texts), string=hashed.hashes(begin, begin + LENGTH).view(np.int64), start=start.astype(np.int32))
+            group = (np.repeat(column("lead"), counts) - inner) // size
+            first = np.flatnonzero((inner == 0) | np.append(True, group[1:] != group[:-1])[: len(inner)])
+            strings, source = np.diff(np.append(first, len(inner))), np.repeat(np.arange(len(counts)), counts)[first]
+            owner, inner, group = owner[source], inner[first], group[first]
+            start = column("start")[source] + inner
+            lead, begin = column("lead")[source] - inner, start + hashed.ends[owner]
+            last = begin + lead - group * size  # the last start that a full group would have
+            found = _lists(
+                owner, len(texts), core=hashed.hashes(last, last - size + 1 + LENGTH).view(np.int64) ^ group,
+                whole=hashed.hashes(begin, begin + strings + LENGTH - 1).view(np.int64) ^ lead,
+                start=start.astype(np.int32), strings=strings.astype(np.int32), lead=lead.astype(np.int32))
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), found], names=["doc_id", "row", "found"])
 
-    schema = "doc_id bigint, row bigint, found array<struct<string: bigint, start: int>>"
-    return docs.select("doc_id", "row", "wanted", "text").mapInArrow(run, schema).select("doc_id", "row", F.inline("found"))
+    return docs.select("doc_id", "row", "wanted", "text").mapInArrow(run, PARTS).select("doc_id", "row", F.inline("found"))
+
+
+def _compared(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parts that repeat an earlier one as a whole, and the first ones of those that differ around the same core."""
+    place = F.struct(*PLACE)
+    cores = parts.groupBy("core").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("differ")).where("n > 1").select("core", "differ")
+    again = stored(parts.join(stored(cores, "cores"), "core"), "parts")
+    firsts = stored(again.groupBy("core", "whole").agg(F.min(place).alias("first"), *[F.first(c).alias(c) for c in ("strings", "lead", "differ")]), "firsts")
+    copies = again.join(firsts.select("core", "whole", "first"), ["core", "whole"]).where(place != F.col("first")).select("row", "start", "strings")
+    return copies, firsts.where("differ").select(F.col("first.row").alias("wanted_row"), F.col("first.start").alias("start"), "strings", "lead")
 
 
 def repeated_strings(docs: DataFrame) -> DataFrame:
@@ -108,19 +129,13 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` (long), ``row`` (a number that tells rows apart and orders those of one id) and ``text``.
     """
-    place, first = F.struct(*PLACE), F.col("first")
-    anchors = (
-        _stretches(docs).groupBy("anchor").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("differ"))
-        .where("n > 1").select("anchor", "differ"))
-    again = stored(_stretches(docs).join(stored(anchors, "anchors"), "anchor"), "stretches")
-    firsts = stored(again.groupBy("anchor", "whole").agg(F.min(place).alias("first"), F.first("strings").alias("strings"), F.first("differ").alias("differ")), "firsts")
-    copies = again.join(firsts.select("anchor", "whole", "first"), ["anchor", "whole"]).where(place != first).select("row", "start", "strings")
-
-    wanted = firsts.where("differ").groupBy(F.col("first.row").alias("wanted_row")).agg(
-        F.sort_array(F.collect_list(F.struct(F.col("first.start").alias("start"), "strings"))).alias("wanted"))
-    singles = stored(_single_strings(docs.join(wanted, F.col("row") == F.col("wanted_row"))), "strings")
-    lowest = singles.groupBy("string").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").select("string", "first")
-    return copies.unionByName(singles.join(lowest, "string").where(place != first).select("row", "start", F.lit(1).alias("strings")))
+    found, open_ = _compared(_stretches(docs))
+    for size in GROUPS:
+        wanted = open_.groupBy("wanted_row").agg(F.sort_array(F.collect_list(F.struct("start", "strings", "lead"))).alias("wanted"))
+        parts = stored(_cut(docs.join(wanted, F.col("row") == F.col("wanted_row")), size), f"groups-{size}")
+        copies, open_ = _compared(parts)
+        found = found.unionByName(copies)
+    return found
 
 
 def _kept(text: str, runs: list[tuple[int, int]]) -> tuple[bytes, int]:
