@@ -30,6 +30,12 @@ def looks_like_object(value: Column) -> Column:
     return value.rlike(r"^[ \t\n\r]*\{") & value.rlike(r"\}[ \t\n\r]*$")
 
 
+def is_one_object(value: Column) -> Column:
+    """True when the text is one complete JSON object with nothing but white space around it."""
+    listed = F.json_array_length(F.concat(F.lit("["), value, F.lit("]")))
+    return looks_like_object(value) & F.coalesce(listed == 1, F.lit(False))
+
+
 def ogg_table_name(raw_table: Column) -> Column:
     """Removes every schema prefix (``SHIPDB.tbl_pkg`` -> ``tbl_pkg``); case is kept."""
     return F.regexp_replace(raw_table, SCHEMA_PREFIX_PATTERN, "")

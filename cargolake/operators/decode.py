@@ -47,7 +47,10 @@ CANAL_ENVELOPE = T.StructType(
     ]
 )
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
+
+# A JSON number that is the value of a field, and what stands before it.
+_NUMBER = r'((?<!\\)"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
 
 # Envelope field that only needs the table name, read without a full decode.
 _TABLE_ONLY = T.StructType([T.StructField("table", T.StringType())])
@@ -62,8 +65,13 @@ def _envelope(value: Column, schema: T.StructType) -> Column:
     return F.from_json(value, schema, _JSON_OPTIONS)
 
 
+def numbers_as_written(value: Column) -> Column:
+    """A JSON text with its field numbers quoted, so that reading them as text keeps ``1.50`` and ``1E3`` as they are."""
+    return F.regexp_replace(value, _NUMBER, '$1"$2"')
+
+
 def _parsable(env: Column, value: Column) -> Column:
-    return env.isNotNull() & env.getField(_CORRUPT).isNull() & cdc.looks_like_object(value)
+    return env.isNotNull() & env.getField(_CORRUPT).isNull() & cdc.is_one_object(value)
 
 
 def computed_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
@@ -80,7 +88,7 @@ def computed_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
 def with_ogg_envelope(df: DataFrame, value: str = "value") -> DataFrame:
     """Adds ``_env`` (decoded envelope, parsed once) and ``_parsable`` to non-blank records."""
     v = F.col(value)
-    return computed_once(drop_blank(df, value), _envelope(v, OGG_ENVELOPE), "_env").withColumn(
+    return computed_once(drop_blank(df, value), _envelope(numbers_as_written(v), OGG_ENVELOPE), "_env").withColumn(
         "_parsable", _parsable(F.col("_env"), v)
     )
 
@@ -166,7 +174,7 @@ def prefilter_tables(df: DataFrame, names: list[str], value: str = "value") -> D
     The cheap one-field decode runs before any full parse, so other tables'
     payloads are never materialised.
     """
-    table = F.from_json(F.col(value), _TABLE_ONLY).getField("table")
+    table = F.from_json(F.col(value), _TABLE_ONLY, {"allowSingleQuotes": "false"}).getField("table")
     return df.where(
         F.coalesce(cdc.ogg_table_name(table).isin(list(names)) & cdc.looks_like_object(F.col(value)), F.lit(False))
     )

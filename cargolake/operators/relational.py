@@ -14,9 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Largest dictionary slice that is broadcast to every task.
-BROADCAST_MAX_ROWS = 100_000
-
 _TAGS = count()
 
 
@@ -117,11 +114,6 @@ def code_slice(codes: DataFrame, code_type: int) -> DataFrame:
     return greatest_per_key(sl, "code_num").drop("id")
 
 
-def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (a cheap check before broadcasting it)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def decode_code(df: DataFrame, slice_: DataFrame, column: str | Column, label: str, code_as: str | None = None,
            code_type: str = "int", broadcast: bool = True) -> DataFrame:
     """Adds the label of a code from a dictionary slice; a number matches the code text as an integer.
@@ -187,21 +179,28 @@ def daily_spread(
 def facet_counts(df: DataFrame, predicate: Column, fields: Sequence[str]) -> DataFrame:
     """Total hits and per-value counts of chosen fields over the rows matching a filter.
 
-    Returns (field, value, hits) with a ``_total`` row; values are decimal text.
+    Returns (field, value, hits) with a ``_total`` row, also when no row matches; values are decimal text.
     Rows fan out once per facet and one aggregate counts all facets in a single pass.
     """
     hits = df.where(predicate)
     cells = hits.select(
         F.explode(
             F.array(
-                F.struct(F.lit("_total").alias("field"), F.lit(None).cast("string").alias("value")),
                 *[F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value")) for f in fields],
             )
         ).alias("_c")
     )
-    return cells.groupBy(F.col("_c.field").alias("field"), F.col("_c.value").alias("value")).agg(
+    facets = cells.groupBy(F.col("_c.field").alias("field"), F.col("_c.value").alias("value")).agg(
         F.count(F.lit(1)).alias("hits")
     )
+    total = hits.agg(F.count(F.lit(1)).alias("hits"))
+    return facets.unionByName(total.select(F.lit("_total").alias("field"), F.lit(None).cast("string").alias("value"), "hits"))
+
+
+def with_total(counts: DataFrame, key: str, total: str = "*") -> DataFrame:
+    """Adds a row with the sum of all counts (the column after ``key``) to a table of counts; 0 for an empty table."""
+    (number,) = [c for c in counts.columns if c != key]
+    return counts.unionByName(counts.agg(F.coalesce(F.sum(number), F.lit(0)).alias(number)).withColumn(key, F.lit(total)))
 
 
 def order_by_created(df: DataFrame, limit: int, created: str = "cdt", key: str = "id") -> DataFrame:

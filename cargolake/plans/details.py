@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargolake import schemas
-from cargolake.operators.relational import bounded, code_slice, decode_code, greatest_per_key, lookup, lookup_via
+from cargolake.operators.relational import code_slice, decode_code, greatest_per_key, lookup, lookup_via
 from cargolake.plans.mirror import mirror_for
 from cargolake.session import new_run_dir
 from cargolake.sources.layout import write_keyed_table
@@ -34,11 +34,6 @@ class Tables(Protocol):
     def table(self, table: str, exclude: tuple[str, ...] = ()) -> DataFrame: ...
 
 
-def _codes(t: Tables) -> tuple[DataFrame, bool]:
-    codes = t.table("tbl_codes")
-    return codes, bounded(codes)
-
-
 def _day(col: str, pattern: str) -> F.Column:
     return F.date_format(F.col(col), pattern)
 
@@ -59,7 +54,7 @@ def express_bill_detail(t: Tables, bills: DataFrame | None = None) -> DataFrame:
     NULL for an unknown terminal. ``day`` is ``cdt`` as ``yyyy-MM-dd``.
     """
     bills = t.table("tbl_express_bill") if bills is None else bills
-    codes, small = _codes(t)
+    codes = t.table("tbl_codes")
 
     customer = t.table("tbl_customer").select("id", "name", "type")
     company = t.table("tbl_company").select("id", "company_name")
@@ -77,11 +72,11 @@ def express_bill_detail(t: Tables, bills: DataFrame | None = None) -> DataFrame:
                     "id", {"caddress": "detail_addr"})
     df = lookup(df, pkg_dot, "express_number", "pw_bill", {"dot_id": "dot_id", "dot_name": "dot_name", "company_name": "company_name"})
     df = lookup(df, t.table("tbl_courier").select("id", "name"), "eid", "id", {"ename": "name"})
-    df = decode_code(df, code_slice(codes, schemas.CODE_ORDER_CHANNEL), "order_channel_id", "order_channel_name", broadcast=small)
+    df = decode_code(df, code_slice(codes, schemas.CODE_ORDER_CHANNEL), "order_channel_id", "order_channel_name", broadcast=False)
     df = df.withColumnRenamed("order_terminal_type", "_terminal")
     df = decode_code(
         df, code_slice(codes, schemas.CODE_TERMINAL_TYPE), "_terminal", "order_terminal_type_name",
-        code_as="order_terminal_type", broadcast=small,
+        code_as="order_terminal_type", broadcast=False,
     )
     df = df.withColumn("day", _day("cdt", "yyyy-MM-dd"))
     return df.select(*EXPRESS_BILL_DETAIL_COLUMNS)
@@ -109,7 +104,7 @@ def waybill_detail(t: Tables) -> DataFrame:
     dimension rows, so they are NULL when unmatched. ``day`` is ``yyyyMMdd``.
     """
     waybills = t.table("tbl_waybill")
-    codes, small = _codes(t)
+    codes = t.table("tbl_codes")
     fact_cols = [c for c, _ in schemas.columns("tbl_waybill")]
 
     areas = t.table("tbl_areas").select("id", "name")
@@ -138,8 +133,8 @@ def waybill_detail(t: Tables) -> DataFrame:
                     {f"{side}_company_id": "company_ref", f"{side}_company_name": "company_name"})
     df = lookup(df, tools, "_tool", "id", {"tt_id": "id", "tt_name": "license_plate"})
     df = lookup(df, routes, "route_id", "id", {"route_name": "route_name"})
-    df = decode_code(df, code_slice(codes, schemas.CODE_ORDER_CHANNEL), "order_channel_id", "order_channel_name", broadcast=small)
-    df = decode_code(df, code_slice(codes, schemas.CODE_CUSTOMER_TYPE), "ctype", "ctype_name", broadcast=small)
+    df = decode_code(df, code_slice(codes, schemas.CODE_ORDER_CHANNEL), "order_channel_id", "order_channel_name", broadcast=False)
+    df = decode_code(df, code_slice(codes, schemas.CODE_CUSTOMER_TYPE), "ctype", "ctype_name", broadcast=False)
     df = df.withColumn("day", _day("cdt", "yyyyMMdd"))
     return df.select(*fact_cols, *WAYBILL_EXTRA_COLUMNS)
 
@@ -157,7 +152,7 @@ def warehouse_detail(t: Tables) -> DataFrame:
     waybill number before it meets the records, so each record joins it once.
     """
     records = t.table("tbl_transport_record")
-    codes, small = _codes(t)
+    codes = t.table("tbl_codes")
     fact_cols = [c for c, _ in schemas.columns("tbl_transport_record")]
 
     company_city = lookup(
@@ -180,7 +175,7 @@ def warehouse_detail(t: Tables) -> DataFrame:
     senders = lookup(senders, t.table("tbl_customer").select("id", "name", "type"), "ciid", "id",
                      {"cid": "id", "cname": "name", "_ctype_raw": "type"})
     senders = decode_code(senders, code_slice(codes, schemas.CODE_CUSTOMER_TYPE), "_ctype_raw", "ctype_name",
-                          code_as="ctype", broadcast=small)
+                          code_as="ctype", broadcast=False)
     bills = greatest_per_key(t.table("tbl_express_bill").select("id", "express_number", "cid"), "express_number")
     bills = lookup(bills.drop("id"), senders, "cid", "ciid",
                    {"package_id": "package_id", "package_name": "package_name", "cust_id": "cid", "cname": "cname",
@@ -223,7 +218,7 @@ WAREHOUSE_BLOCK = {
 
 def _vehicle_assignments(t: Tables, assignment_table: str, site_key: str) -> tuple[DataFrame, DataFrame]:
     """(vehicle rows with their greatest-id assignment, assignments of unknown vehicles)."""
-    codes, small = _codes(t)
+    codes = t.table("tbl_codes")
     assignments = t.table(assignment_table).select("id", "transport_tool_id", site_key, F.col("cdt").alias("_assigned"))
     vehicles = t.table("tbl_transport_tool").select(
         "id", "brand", "model", "type", F.col("given_load").try_cast("int").alias("given_load"),
@@ -233,8 +228,8 @@ def _vehicle_assignments(t: Tables, assignment_table: str, site_key: str) -> tup
     rejects = assignments.join(vehicles.select(F.col("id").alias("_vid")), F.col("transport_tool_id") == F.col("_vid"), "left_anti")
     latest = greatest_per_key(assignments, "transport_tool_id")
     df = vehicles.join(latest.withColumnRenamed("id", "_assignment"), F.col("id") == F.col("transport_tool_id"), "inner")
-    df = decode_code(df, code_slice(codes, schemas.CODE_VEHICLE_TYPE), "type", "type_name", broadcast=small)
-    df = decode_code(df, code_slice(codes, schemas.CODE_VEHICLE_STATE), "state", "state_name", broadcast=small)
+    df = decode_code(df, code_slice(codes, schemas.CODE_VEHICLE_TYPE), "type", "type_name", broadcast=False)
+    df = decode_code(df, code_slice(codes, schemas.CODE_VEHICLE_STATE), "state", "state_name", broadcast=False)
     return df.withColumn("day", _day("_assigned", "yyyyMMdd")), rejects
 
 
@@ -300,9 +295,9 @@ def customer_detail(t: Tables) -> DataFrame:
 
     A customer without shipments has NULL in all six profile columns.
     """
-    codes, small = _codes(t)
+    codes = t.table("tbl_codes")
     df = t.table("tbl_customer", exclude=("email",))
-    df = decode_code(df, code_slice(codes, schemas.CODE_CUSTOMER_TYPE), "type", "type_name", broadcast=small)
+    df = decode_code(df, code_slice(codes, schemas.CODE_CUSTOMER_TYPE), "type", "type_name", broadcast=False)
     df = lookup(df, sender_profile(t), "id", "ciid", {c: c for c in PROFILE_COLUMNS})
     return df.select(*CUSTOMER_COLUMNS)
 

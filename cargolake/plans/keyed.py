@@ -28,7 +28,9 @@ KEYS = ["id"]
 
 def bill_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed express bill changes (op, seq, op_ts kept); blank and bad records are skipped."""
-    return typed_changes(decode.ogg_changes(read_topic(spark, source_dir, "ogg_messages")), EXPRESS_BILL).drop(
+    return typed_changes(
+        decode.ogg_changes(decode.prefilter_tables(read_topic(spark, source_dir, "ogg_messages"), [EXPRESS_BILL])), EXPRESS_BILL
+    ).drop(
         "kafka_partition", "kafka_offset"
     )
 

@@ -13,7 +13,6 @@ so a detail job reads only the tables it joins.
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark import StorageLevel
@@ -25,7 +24,7 @@ from cargolake import schemas
 from cargolake.functions.casting import typed_image
 from cargolake.operators import decode, state
 from cargolake.session import new_run_dir
-from cargolake.sources.topics import read_topic
+from cargolake.sources.topics import read_table, read_topic
 
 OGG_TOPICS = ("ogg_base_load", "ogg_messages")
 CANAL_TOPICS = ("canal_messages",)
@@ -187,13 +186,26 @@ def build_mirror(
     return MirrorStore(spark, store.path, f"{target}/typed", tables)
 
 
-_BUILT: dict[tuple[str, str], MirrorStore] = {}
+_BUILT: dict[tuple, MirrorStore] = {}
 _BUILD_LOCK = threading.Lock()
 
 
+def topic_state(spark: SparkSession, source_dir: str) -> tuple:
+    """What the topic files hold now: rows, latest change and a checksum of file names, sizes and times.
+
+    Reads file metadata only; one aggregate per topic, whatever the number of files.
+    """
+    file = [f"_metadata.file_{part}" for part in ("path", "size", "modification_time")]
+    return tuple(
+        tuple(read_table(spark, source_dir, name).select(*file).agg(
+            F.count(F.lit(1)), F.max("file_modification_time"),
+            F.sum(F.pmod(F.xxhash64("file_path", "file_size", "file_modification_time"), F.lit(1_000_003)))).first())
+        for name in (*OGG_TOPICS, *CANAL_TOPICS))
+
+
 def mirror_for(spark: SparkSession, source_dir: str) -> MirrorStore:
-    """The mirror store of ``source_dir``, built once per application and reused by later jobs."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
+    """The mirror store of ``source_dir``, shared by the jobs of an application until the topics' files change."""
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), topic_state(spark, source_dir))
     with _BUILD_LOCK:
         store = _BUILT.get(key)
         if store is None:

@@ -90,8 +90,7 @@ def recode_values_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def row_count_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current row count of every mirrored table, each table on its own row, plus a grand total '*'."""
     live = mirror_for(spark, source_dir).state()
-    counts = live.rollup("table_name").agg(F.count(F.lit(1)).alias("row_count"))
-    return counts.select(F.coalesce(F.col("table_name"), F.lit("*")).alias("table_name"), "row_count")
+    return relational.with_total(live.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count")), "table_name")
 
 
 ELAPSED_AS_OF = dt.datetime(2026, 3, 1)

@@ -41,7 +41,9 @@ def _strip_scheme(path: str) -> str:
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder under which jobs write tables, read from the session settings."""
-    for key in (WAREHOUSE_CONF, "spark.checkpoint.dir", "spark.sql.warehouse.dir"):
+    # The default warehouse folder lies on the machine itself, which is shared only when there is no other machine.
+    alone = ("spark.sql.warehouse.dir",) if spark.sparkContext.master.startswith("local[") else ()
+    for key in (WAREHOUSE_CONF, "spark.checkpoint.dir", *alone):
         value = spark.conf.get(key, None)
         if value:
             return _strip_scheme(value).rstrip("/") + ("/cargolake" if key != WAREHOUSE_CONF else "")

@@ -128,10 +128,10 @@ def upsert_partitioned(rows: DataFrame, path: str, schema: T.StructType, key: st
     kept = stored.join(touched, part.eqNullSafe(F.col("_part")), "left_semi").join(rows.select(key), key, "left_anti")
     content = kept.unionByName(rows.select(*schema.names))
     present = content.select(part.alias("_part")).distinct()
-    emptied = [r._part for r in touched.join(present, "_part", "left_anti").collect() if r._part is not None]
+    emptied = [r._part for r in touched.join(present, "_part", "left_anti").collect()]
     replace_table(content, path, partition_by=partition_by, dynamic=True)
     data_schema = T.StructType([f for f in schema.fields if f.name != partition_by])
-    for value in emptied:
+    for value in ("__HIVE_DEFAULT_PARTITION__" if v is None else v for v in emptied):
         spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path}/{partition_by}={value}")
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 
 from cargolake.session import table_path
 
+DECODE_PARTITIONS_CONF = "cargolake.decode.partitions"
+
 # Columns of a retained topic dump.
 RECORD_SCHEMA = T.StructType(
     [
@@ -35,19 +37,17 @@ def read_table(spark: SparkSession, source_dir: str, name: str, columns: list[st
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spreads a batch input over all cores when its scan yields fewer splits than cores.
+    """Spreads a batch input over as many partitions as the setting ``cargolake.decode.partitions`` says.
 
-    Decoding JSON is CPU bound; a topic dump written as one large row group
-    scans as a single split and would be parsed by one task. On inputs that
-    already have at least one split per core (any large input) nothing changes,
-    so no shuffle is added there.
+    Decoding JSON is CPU bound, and a topic dump written as one large row group is parsed by one task. For such
+    inputs the setting buys parallel decoding with a shuffle. It is off by default, whatever the size of the input.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    partitions = df.sparkSession.conf.get(DECODE_PARTITIONS_CONF, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_topic(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """A retained topic table, spread over the cores for decoding."""
+    """A retained topic table, spread for decoding if the session asks for it."""
     return spread(read_table(spark, source_dir, name))
 
 

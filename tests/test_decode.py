@@ -69,11 +69,45 @@ def test_prefilter_reads_only_the_table_field(spark):
     assert sorted(r.kafka_offset for r in kept.collect()) == [0, 4]
 
 
-def test_spread_repartitions_only_inputs_with_fewer_splits_than_cores(spark):
-    from cargolake.sources.topics import spread
+def test_spread_repartitions_only_if_the_session_asks_for_it(spark):
+    from cargolake.sources.topics import DECODE_PARTITIONS_CONF, spread
 
-    cores = spark.sparkContext.defaultParallelism
     few = spark.range(10).coalesce(1)
-    many = spark.range(10).repartition(cores * 2)
-    assert spread(few).rdd.getNumPartitions() == cores
-    assert spread(many).rdd.getNumPartitions() == cores * 2
+    assert spread(few).rdd.getNumPartitions() == 1
+    spark.conf.set(DECODE_PARTITIONS_CONF, "3")
+    assert spread(few).rdd.getNumPartitions() == 3
+    spark.conf.unset(DECODE_PARTITIONS_CONF)
+
+
+def test_numbers_stay_as_written_and_only_one_object_counts(spark):
+    good = '{"table":"S.tbl_pkg","op_type":"I","pos":"1","after":{"id":1,"a":1.50,"b" : 1E3 ,"c":"x\\": 2.50,"}}'
+    values = [good, good + good, good.replace('"', "'"), good + " x", good + "\r"]
+    rows = decode.with_ogg_envelope(frame(spark, values)).orderBy("kafka_offset").collect()
+    assert [r._parsable for r in rows] == [True, False, False, False, True]
+    assert rows[0]._env.after == {"id": "1", "a": "1.50", "b": "1E3", "c": 'x": 2.50,'}
+
+
+def test_json_lines_keep_bare_numbers_aside(spark):
+    from cargolake.sources.files import read_json_lines
+
+    lines = spark.createDataFrame([('{"a":1}\r',), ("123",), ('{"a":2}{"a":3}',), ("\t",)], "value string")
+    rows, corrupt = read_json_lines(lines)
+    assert [r.a for r in rows.collect()] == [1]
+    assert sorted(r.value for r in corrupt.collect()) == ["123", '{"a":2}{"a":3}']
+
+
+def test_csv_fields_lose_tabs_and_carriage_returns(spark):
+    from cargolake.sources.files import split_csv_lines
+
+    lines = spark.createDataFrame([("f", 1, "id,name\r"), ("f", 2, "1,\tx \r")], "file_name string, line_no long, line string")
+    assert split_csv_lines(lines)[0].first().fields == {"id": "1", "name": "x"}
+
+
+def test_totals_stand_also_without_rows(spark):
+    from pyspark.sql import functions as F
+
+    from cargolake.operators.relational import facet_counts, with_total
+
+    empty = spark.createDataFrame([], "k string, n long")
+    assert [tuple(r) for r in with_total(empty, "k").collect()] == [("*", 0)]
+    assert [tuple(r) for r in facet_counts(empty, F.lit(True), ["k"]).collect()] == [("_total", None, 0)]
