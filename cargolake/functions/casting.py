@@ -33,7 +33,7 @@ def cast_text(text: Column, type_name: str) -> Column:
     if type_name in ("bigint", "int"):
         return to_int(text, type_name)
     if type_name == "double":
-        return text.try_cast("double")
+        return F.when(~text.rlike("[dDfF]\\s*$"), text.try_cast("double"))  # a type suffix is no part of a number
     if type_name == "timestamp":
         return to_datetime(text)
     raise ValueError(f"unsupported type {type_name!r}")

@@ -9,6 +9,8 @@ Canal payloads are quoted, so a typed ``from_json`` would lose them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,16 +34,17 @@ OGG_ENVELOPE = T.StructType(
     ]
 )
 
+# Numbers and flags are read as text and cast later, so that a quoted one does not make the whole event unreadable.
 CANAL_ENVELOPE = T.StructType(
     [
         T.StructField("data", T.ArrayType(TEXT_MAP)),
         T.StructField("database", T.StringType()),
-        T.StructField("es", T.LongType()),
-        T.StructField("id", T.LongType()),
-        T.StructField("isDdl", T.BooleanType()),
+        T.StructField("es", T.StringType()),
+        T.StructField("id", T.StringType()),
+        T.StructField("isDdl", T.StringType()),
         T.StructField("old", T.ArrayType(TEXT_MAP)),
         T.StructField("table", T.StringType()),
-        T.StructField("ts", T.LongType()),
+        T.StructField("ts", T.StringType()),
         T.StructField("type", T.StringType()),
         T.StructField(_CORRUPT, T.StringType()),
     ]
@@ -136,15 +139,15 @@ def parse_canal(df: DataFrame, value: str = "value") -> DataFrame:
 def canal_from_envelope(enveloped: DataFrame) -> DataFrame:
     """One row per element of ``data`` of the parsable, non-DDL events of :func:`with_canal_envelope` output."""
     env = enveloped.where("_parsable").select("kafka_partition", "kafka_offset", "_env.*")
-    env = env.where(~F.coalesce(F.col("isDdl"), F.lit(False)))
+    env = env.where(~F.coalesce(F.lower("isDdl") == "true", F.lit(False)))
     rows = env.select(
         "kafka_partition",
         "kafka_offset",
         "table",
         "type",
         "database",
-        "es",
-        F.col("id").alias("batch_id"),
+        F.col("es").try_cast("bigint").alias("es"),
+        F.col("id").try_cast("bigint").alias("batch_id"),
         "old",
         F.posexplode("data").alias("row_pos", "data"),
     )
@@ -168,7 +171,8 @@ def row_image(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("image", image).where(F.col("image").isNotNull())
 
 
-def prefilter_tables(df: DataFrame, names: list[str], value: str = "value") -> DataFrame:
+def prefilter_tables(df: DataFrame, names: list[str], value: str = "value",
+                     table_name: Callable[[Column], Column] = cdc.ogg_table_name) -> DataFrame:
     """Keeps records of chosen tables by reading only the envelope's table field.
 
     The cheap one-field decode runs before any full parse, so other tables'
@@ -176,7 +180,7 @@ def prefilter_tables(df: DataFrame, names: list[str], value: str = "value") -> D
     """
     table = F.from_json(F.col(value), _TABLE_ONLY, {"allowSingleQuotes": "false"}).getField("table")
     return df.where(
-        F.coalesce(cdc.ogg_table_name(table).isin(list(names)) & cdc.looks_like_object(F.col(value)), F.lit(False))
+        F.coalesce(table_name(table).isin(list(names)) & cdc.looks_like_object(F.col(value)), F.lit(False))
     )
 
 

@@ -75,6 +75,13 @@ def lookup(
     return fact.join(side, fk == F.col(tag), "left").drop(tag)
 
 
+def linked_dimension(bridge: DataFrame, dim: DataFrame, bridge_key: str, bridge_ref: str, dim_key: str,
+                     columns: Mapping[str, str]) -> DataFrame:
+    """Dimension columns per ``bridge_key``, through the greatest-id link of each key."""
+    link = greatest_per_key(bridge.select("id", bridge_key, bridge_ref), bridge_key)
+    return lookup(link, dim, bridge_ref, dim_key, columns).select(bridge_key, *columns)
+
+
 def lookup_via(
     fact: DataFrame,
     bridge: DataFrame,
@@ -90,8 +97,7 @@ def lookup_via(
     So a fact row never multiplies, whatever the number of links (a customer with
     several addresses gets the address of its greatest link id).
     """
-    link = greatest_per_key(bridge.select("id", bridge_key, bridge_ref), bridge_key)
-    linked = lookup(link.drop("id"), dim, bridge_ref, dim_key, columns)
+    linked = linked_dimension(bridge, dim, bridge_key, bridge_ref, dim_key, columns)
     return lookup(fact, linked, fact_key, bridge_key, {c: c for c in columns})
 
 

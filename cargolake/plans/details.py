@@ -9,11 +9,11 @@ Rules shared by all detail tables:
 * codes match when the number equals the code text as an integer.
 
 Plan shape: small dimension chains (outlet -> company, warehouse -> company ->
-city) are joined to each other first, then to the fact once. Lookups on the
-same fact key follow each other so the fact is shuffled once per key. The
-dictionary slices are broadcast after a row-count check; all other join
-strategies are left to adaptive execution, which broadcasts small sides from
-runtime sizes and splits skewed fact partitions (a hot customer or outlet).
+city) are joined to each other first, then to the fact once. Dimensions with the
+same fact key are merged by a full join before they meet the fact: adaptive
+execution splits a hot key (a large merchant, a busy warehouse) only where no
+second join relies on the same partitioning. All join strategies are left to
+adaptive execution, which broadcasts small sides from runtime sizes.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargolake import schemas
-from cargolake.operators.relational import code_slice, decode_code, greatest_per_key, lookup, lookup_via
+from cargolake.operators.relational import code_slice, decode_code, greatest_per_key, linked_dimension, lookup
 from cargolake.plans.mirror import mirror_for
 from cargolake.session import new_run_dir
 from cargolake.sources.layout import write_keyed_table
@@ -56,7 +56,10 @@ def express_bill_detail(t: Tables, bills: DataFrame | None = None) -> DataFrame:
     bills = t.table("tbl_express_bill") if bills is None else bills
     codes = t.table("tbl_codes")
 
-    customer = t.table("tbl_customer").select("id", "name", "type")
+    customer = t.table("tbl_customer").select(F.col("id").alias("party"), F.col("name").alias("cname"), "type")
+    address = linked_dimension(t.table("tbl_consumer_address_map"), t.table("tbl_address"), "consumer_id", "address_id", "id",
+                               {"caddress": "detail_addr"})
+    parties = customer.join(address.withColumnRenamed("consumer_id", "party"), "party", "full")
     company = t.table("tbl_company").select("id", "company_name")
     dot_company = lookup(
         greatest_per_key(t.table("tbl_company_dot_map").select("id", "dot_id", "company_id"), "dot_id"),
@@ -67,9 +70,7 @@ def express_bill_detail(t: Tables, bills: DataFrame | None = None) -> DataFrame:
     pkg_dot = lookup(pkg, dots, "pw_dot_id", "id", {"dot_id": "id", "dot_name": "dot_name", "company_name": "company_name"})
 
     df = bills.withColumnRenamed("type", "_bill_type")
-    df = lookup(df, customer, "cid", "id", {"cname": "name", "type": "type"})
-    df = lookup_via(df, t.table("tbl_consumer_address_map"), t.table("tbl_address"), "cid", "consumer_id", "address_id",
-                    "id", {"caddress": "detail_addr"})
+    df = lookup(df, parties, "cid", "party", {"cname": "cname", "type": "type", "caddress": "caddress"})
     df = lookup(df, pkg_dot, "express_number", "pw_bill", {"dot_id": "dot_id", "dot_name": "dot_name", "company_name": "company_name"})
     df = lookup(df, t.table("tbl_courier").select("id", "name"), "eid", "id", {"ename": "name"})
     df = decode_code(df, code_slice(codes, schemas.CODE_ORDER_CHANNEL), "order_channel_id", "order_channel_name", broadcast=False)
@@ -96,14 +97,16 @@ def _warehouse_company(t: Tables) -> DataFrame:
                   {"company_ref": "id", "company_name": "company_name"})
 
 
-def waybill_detail(t: Tables) -> DataFrame:
+def waybill_detail(t: Tables, waybills: DataFrame | None = None) -> DataFrame:
     """Waybills with courier, outlet, area, transport leg, warehouses and companies, vehicle, route and customer.
 
+    ``waybills`` restricts the facts (an increment); dimensions are always the full current states.
+
     ``sw_id``, ``ew_id`` and ``route_id`` come from the waybill's (greatest-id)
     transport record; ``dot_id``, ``area_id`` and ``tt_id`` come from the
     dimension rows, so they are NULL when unmatched. ``day`` is ``yyyyMMdd``.
     """
-    waybills = t.table("tbl_waybill")
+    waybills = t.table("tbl_waybill") if waybills is None else waybills
     codes = t.table("tbl_codes")
     fact_cols = [c for c, _ in schemas.columns("tbl_waybill")]
 
@@ -116,8 +119,8 @@ def waybill_detail(t: Tables) -> DataFrame:
         t.table("tbl_transport_record").select("id", "pw_waybill_number", "sw_id", "ew_id", "transport_tool_id", "route_id"),
         "pw_waybill_number",
     )
-    warehouses = t.table("tbl_warehouse").select("id", "name")
-    wh_company = _warehouse_company(t)
+    warehouses = t.table("tbl_warehouse").select(F.col("id").alias("warehouse_id"), "name")
+    sites = warehouses.join(_warehouse_company(t).select("warehouse_id", "company_ref", "company_name"), "warehouse_id", "full")
     routes = t.table("tbl_route").select("id", F.concat("start_station", "end_station").alias("route_name"))
     tools = t.table("tbl_transport_tool").select("id", "license_plate")
     customer = t.table("tbl_customer").select("id", "name", "type")
@@ -128,9 +131,8 @@ def waybill_detail(t: Tables) -> DataFrame:
     df = lookup(df, couriers, "eid", "id", {"ename": "name", "dot_id": "dot_ref", "dot_name": "dot_name",
                                              "area_id": "area_id", "area_name": "area_name"})
     for side in ("sw", "ew"):
-        df = lookup(df, warehouses, f"{side}_id", "id", {f"{side}_name": "name"})
-        df = lookup(df, wh_company, f"{side}_id", "warehouse_id",
-                    {f"{side}_company_id": "company_ref", f"{side}_company_name": "company_name"})
+        df = lookup(df, sites, f"{side}_id", "warehouse_id",
+                    {f"{side}_name": "name", f"{side}_company_id": "company_ref", f"{side}_company_name": "company_name"})
     df = lookup(df, tools, "_tool", "id", {"tt_id": "id", "tt_name": "license_plate"})
     df = lookup(df, routes, "route_id", "id", {"route_name": "route_name"})
     df = decode_code(df, code_slice(codes, schemas.CODE_ORDER_CHANNEL), "order_channel_id", "order_channel_name", broadcast=False)
@@ -145,13 +147,14 @@ WAREHOUSE_EXTRA_COLUMNS = [
 ]
 
 
-def warehouse_detail(t: Tables) -> DataFrame:
+def warehouse_detail(t: Tables, records: DataFrame | None = None) -> DataFrame:
     """Transport records with warehouse, company, city, waybill, bill, sender, package, customer and inbound outlet.
 
     The waybill -> bill -> sender -> package/customer chain is assembled keyed by
     waybill number before it meets the records, so each record joins it once.
+    ``records`` restricts the facts (an increment); dimensions are always the full current states.
     """
-    records = t.table("tbl_transport_record")
+    records = t.table("tbl_transport_record") if records is None else records
     codes = t.table("tbl_codes")
     fact_cols = [c for c, _ in schemas.columns("tbl_transport_record")]
 
@@ -168,6 +171,8 @@ def warehouse_detail(t: Tables) -> DataFrame:
                      {"dot_id": "id", "dot_name": "dot_name"})
     warehouses = lookup(t.table("tbl_warehouse").select("id", "name"), inbound, "id", "warehouse_id",
                         {"dot_id": "dot_id", "dot_name": "dot_name"})
+    sites = warehouses.withColumnRenamed("id", "warehouse_id").join(
+        wh_company.select("warehouse_id", "company_ref", "company_name", "area_id", "area_name"), "warehouse_id", "full")
 
     senders = greatest_per_key(t.table("tbl_consumer_sender_info").select("id", "ciid", "pkg_id"), "ciid")
     senders = lookup(senders, t.table("tbl_express_package").select("id", "name"), "pkg_id", "id",
@@ -186,9 +191,9 @@ def warehouse_detail(t: Tables) -> DataFrame:
 
     df = records.withColumn("distance", F.col("distance").try_cast("int")).withColumn(
         "duration", F.col("duration").try_cast("int"))
-    df = lookup(df, wh_company, "sw_id", "warehouse_id",
-                {"company_id": "company_ref", "company_name": "company_name", "area_id": "area_id", "area_name": "area_name"})
-    df = lookup(df, warehouses, "sw_id", "id", {"sw_name": "name", "dot_id": "dot_id", "dot_name": "dot_name"})
+    df = lookup(df, sites, "sw_id", "warehouse_id",
+                {"company_id": "company_ref", "company_name": "company_name", "area_id": "area_id", "area_name": "area_name",
+                 "sw_name": "name", "dot_id": "dot_id", "dot_name": "dot_name"})
     df = lookup(df, waybills, "pw_waybill_number", "waybill_number",
                 {"package_id": "package_id", "package_name": "package_name", "cid": "cust_id", "cname": "cname",
                  "ctype": "ctype", "ctype_name": "ctype_name"})

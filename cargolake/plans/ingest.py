@@ -115,16 +115,16 @@ EXPRESS_BILL = "tbl_express_bill"
 
 
 def typed_changes(changes: DataFrame, table: str) -> DataFrame:
-    """Typed rows of one table's changes with op and seq (log position) kept."""
+    """Typed rows of one table's changes with op, its code as sent, and seq (log position) kept."""
     return changes.where(F.col("table_name") == table).select(
-        *typed_image(F.col("image"), table), "op", "seq", "kafka_partition", "kafka_offset", "op_ts"
+        *typed_image(F.col("image"), table), "op", "seq", "kafka_partition", "kafka_offset", "op_ts", "raw_op"
     )
 
 
 def typed_change_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Express bill changes as typed rows with operation and ordering position, ready to apply by key."""
     rows = typed_changes(decode.ogg_changes(_ogg(spark, source_dir)), EXPRESS_BILL)
-    return rows.drop("op_ts")
+    return rows.drop("op_ts", "raw_op")
 
 
 def quarantine_bad_messages_job(spark: SparkSession, source_dir: str) -> DataFrame:

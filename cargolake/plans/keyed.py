@@ -56,7 +56,7 @@ def _latest_of(batch: DataFrame, ops: tuple[str, ...]) -> DataFrame:
 def insert_new_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Adds the batch's inserted rows whose id is new; rows with an existing id are stored as rejects."""
     _, target, batch = _target_and_batch(spark, source_dir)
-    inserts = _latest_of(batch.where(F.col("op") == "insert"), ("insert",)).select(*BILL_COLUMNS)
+    inserts = _latest_of(batch.where(F.col("raw_op").isin("I", "INSERT")), ("insert",)).select(*BILL_COLUMNS)
     table, rejects = merge.insert_rows(target, inserts, KEYS)
     out = new_run_dir(spark, "insert_new_keys")
     rejects.write.mode("overwrite").parquet(f"{out}/rejects")

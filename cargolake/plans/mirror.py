@@ -14,13 +14,14 @@ so a detail job reads only the tables it joins.
 from __future__ import annotations
 
 import threading
+from collections.abc import Collection
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cargolake import schemas
+from cargolake.functions import cdc
 from cargolake.functions.casting import typed_image
 from cargolake.operators import decode, state
 from cargolake.session import new_run_dir
@@ -67,14 +68,20 @@ def latest_by_key(changes: DataFrame) -> DataFrame:
     return state.latest_changes(changes, ["table_name", "id"], order="ord", carry=["seq", "op", "image"])
 
 
-def source_envelopes(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(GoldenGate, Canal) records of the retained topics with their envelopes decoded."""
+def source_envelopes(spark: SparkSession, source_dir: str, tables: Collection[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """(GoldenGate, Canal) records of the retained topics with their envelopes decoded.
+
+    With ``tables``, only records of these tables are decoded, chosen by the envelope's table field.
+    """
     cols = ["topic", "kafka_partition", "kafka_offset", "value"]
     ogg = None
     for name in OGG_TOPICS:
         df = read_topic(spark, source_dir, name).select(*cols)
         ogg = df if ogg is None else ogg.unionByName(df)
     canal = read_topic(spark, source_dir, CANAL_TOPICS[0]).select(*cols)
+    if tables is not None:
+        ogg = decode.prefilter_tables(ogg, sorted(set(tables) - set(schemas.CRM_TABLES)))
+        canal = decode.prefilter_tables(canal, sorted(set(tables) & set(schemas.CRM_TABLES)), table_name=cdc.canal_table_name)
     return decode.with_ogg_envelope(ogg), decode.with_canal_envelope(canal)
 
 
@@ -159,34 +166,29 @@ def run_concurrently(job, items, threads: int = 8) -> None:
 
 
 def build_mirror(
-    spark: SparkSession, source_dir: str, target: str, write_rejects: bool = True, typed: bool = True
+    spark: SparkSession, source_dir: str, target: str, write_rejects: bool = True, typed: bool = True,
+    tables: Collection[str] | None = None,
 ) -> MirrorStore:
     """Rebuilds every mirror table from retained topics in one batch run.
 
     One shuffle computes the latest change of every key of every table; the
     result is written once, partitioned by table. With ``typed``, each table's
     live rows are then also written as a typed, column-pruned table. Unparsable
-    records go to ``<target>/_rejects``.
+    records go to ``<target>/_rejects`` in a pass of their own, so the decoded history is never held.
+    ``tables`` restricts the store to these tables.
     """
-    ogg, canal = source_envelopes(spark, source_dir)
+    ogg, canal = source_envelopes(spark, source_dir, tables)
     if write_rejects:
-        # Decode once: the decoded records feed both the rejects table and the state.
-        ogg, canal = ogg.persist(StorageLevel.MEMORY_AND_DISK), canal.persist(StorageLevel.MEMORY_AND_DISK)
         decode.rejects(ogg).unionByName(decode.rejects(canal)).write.mode("overwrite").parquet(f"{target}/_rejects")
-    try:
-        write_store(latest_by_key(changes_from_envelopes(ogg, canal)), f"{target}/store")
-    finally:
-        if write_rejects:
-            ogg.unpersist()
-            canal.unpersist()
+    write_store(latest_by_key(changes_from_envelopes(ogg, canal)), f"{target}/store")
     store = MirrorStore(spark, f"{target}/store")
     if not typed:
         return store
-    tables = write_typed(store, f"{target}/typed")
-    return MirrorStore(spark, store.path, f"{target}/typed", tables)
+    present = write_typed(store, f"{target}/typed")
+    return MirrorStore(spark, store.path, f"{target}/typed", present)
 
 
-_BUILT: dict[tuple, MirrorStore] = {}
+_BUILT: dict[tuple, dict[frozenset[str], MirrorStore]] = {}
 _BUILD_LOCK = threading.Lock()
 
 
@@ -203,15 +205,21 @@ def topic_state(spark: SparkSession, source_dir: str) -> tuple:
         for name in (*OGG_TOPICS, *CANAL_TOPICS))
 
 
-def mirror_for(spark: SparkSession, source_dir: str) -> MirrorStore:
-    """The mirror store of ``source_dir``, shared by the jobs of an application until the topics' files change."""
+def mirror_for(spark: SparkSession, source_dir: str, *tables: str) -> MirrorStore:
+    """The mirror store of ``source_dir``, shared by the jobs of an application until the topics' files change.
+
+    A job that names the ``tables`` it reads gets a store that holds at least these; if none is there yet, only their
+    messages are decoded.
+    """
+    wanted = frozenset(tables or schemas.TABLES)
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), topic_state(spark, source_dir))
     with _BUILD_LOCK:
-        store = _BUILT.get(key)
-        if store is None:
-            store = build_mirror(spark, source_dir, new_run_dir(spark, "mirror"), write_rejects=False)
-            _BUILT[key] = store
-    return store
+        built = _BUILT.setdefault(key, {})
+        for held, store in built.items():
+            if wanted <= held:
+                return store
+        built[wanted] = build_mirror(spark, source_dir, new_run_dir(spark, "mirror"), write_rejects=False, tables=tables or None)
+        return built[wanted]
 
 
 def mirror_batch_rebuild_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,78 +1,114 @@
 """Subject refresh: load -> detail -> upsert -> report -> upsert, in full or one day at a time.
 
-The express bill subject keeps two stored tables under a warehouse folder:
+A subject keeps two stored tables under a warehouse folder:
 
-* ``express_bill_detail``, partitioned by ``day``;
-* ``express_bill_daily_report``, one row per day (a small table, rewritten whole).
+* ``<subject>_detail``, partitioned by ``day``;
+* ``<subject>_daily_report``, one row per day (a small table, rewritten whole).
 
-A daily run builds the detail rows of the previous day's bills (joined with the
+A daily run builds the detail rows of the previous day's facts (joined with the
 full current dimensions), upserts them by id with dynamic partition overwrite
 (only the touched day partitions are rewritten, including the day a changed
-bill moved away from) and recomputes that day's report row from the stored
+row moved away from) and recomputes that day's report row from the stored
 detail table. A full run replaces both tables.
 Both are safe to re-run: the same input gives the same tables.
+
+Customers differ: a customer's shipping profile covers all of history, so each
+run replaces their detail table and adds the KPI row of its day.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cargolake.plans import details
+from cargolake.plans import details, reports
 from cargolake.plans.details import Tables
 from cargolake.plans.mirror import mirror_for
-from cargolake.plans.reports import express_bill_summary
 from cargolake.session import new_run_dir
-from cargolake.sources.layout import ensure_table, replace_table, upsert_partitioned, write_keyed_table
+from cargolake.sources.layout import ensure_table, read_stored, replace_table, upsert_partitioned, write_keyed_table
 
-DETAIL = "express_bill_detail"
-REPORT = "express_bill_daily_report"
 
+def increment(facts: DataFrame, as_of: dt.date) -> DataFrame:
+    """Facts created on the day before ``as_of``; the range predicate reaches the scan."""
+    start = F.lit(f"{as_of - dt.timedelta(days=1):%Y-%m-%d} 00:00:00").cast("timestamp_ntz")
+    end = F.lit(f"{as_of:%Y-%m-%d} 00:00:00").cast("timestamp_ntz")
+    return facts.where((F.col("cdt") >= start) & (F.col("cdt") < end))
 
-def _schemas(t: Tables) -> tuple[T.StructType, T.StructType]:
-    detail = details.express_bill_detail(t)
-    return detail.schema, express_bill_summary(detail).schema
 
+@dataclass(frozen=True)
+class Subject:
+    """How to build a subject's detail table and report.
 
-def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    ``facts`` names the table whose new rows make a day's increment. Without it a row's day follows from its latest
+    assignment among all, so the increment is chosen by the day of the finished detail rows.
+    """
 
+    name: str
+    detail: Callable[..., DataFrame]
+    summary: Callable[[DataFrame], DataFrame]
+    day_format: str = "%Y%m%d"
+    facts: str | None = None
+
+    def day_before(self, as_of: dt.date) -> str:
+        return f"{as_of - dt.timedelta(days=1):{self.day_format}}"
+
+    def new_rows(self, t: Tables, as_of: dt.date) -> DataFrame:
+        """Detail rows of the day before ``as_of``."""
+        if self.facts:
+            return self.detail(t, increment(t.table(self.facts), as_of))
+        return self.detail(t).where(F.col("day") == self.day_before(as_of))
 
-def increment(bills: DataFrame, as_of: dt.date) -> DataFrame:
-    """Bills created on the day before ``as_of``; the range predicate reaches the scan."""
-    start = F.lit(f"{as_of - dt.timedelta(days=1):%Y-%m-%d} 00:00:00").cast("timestamp_ntz")
-    end = F.lit(f"{as_of:%Y-%m-%d} 00:00:00").cast("timestamp_ntz")
-    return bills.where((F.col("cdt") >= start) & (F.col("cdt") < end))
 
+EXPRESS_BILLS = Subject(
+    "express_bill", details.express_bill_detail, reports.express_bill_summary, "%Y-%m-%d", facts="tbl_express_bill")
+SUBJECTS = (
+    EXPRESS_BILLS,
+    Subject("waybill", details.waybill_detail, reports.waybill_summary, facts="tbl_waybill"),
+    Subject("warehouse", details.warehouse_detail, reports.warehouse_summary, facts="tbl_transport_record"),
+    Subject("dot_vehicle", lambda t: details.dot_vehicle_detail(t)[0], reports.dot_vehicle_summary),
+    Subject("warehouse_vehicle", lambda t: details.warehouse_vehicle_detail(t)[0], reports.warehouse_vehicle_summary),
+)
 
-def refresh_daily(spark: SparkSession, t: Tables, warehouse: str, as_of: dt.date) -> DataFrame:
+
+def _upsert_report(row: DataFrame, path: str) -> DataFrame:
+    """Replaces or adds report rows by id in a small stored report table."""
+    spark = row.sparkSession
+    ensure_table(spark, row, path, keys=["id"])
+    stored = read_stored(spark, path, row.schema)
+    replace_table(stored.join(row.select("id"), "id", "left_anti").unionByName(row), path)
+    return read_stored(spark, path, row.schema)
+
+
+def refresh_daily(spark: SparkSession, t: Tables, warehouse: str, as_of: dt.date, subject: Subject = EXPRESS_BILLS) -> DataFrame:
     """Incremental run for the day before ``as_of``; returns the increment's detail rows as stored."""
-    detail_schema, report_schema = _schemas(t)
-    detail_path, report_path = f"{warehouse}/{DETAIL}", f"{warehouse}/{REPORT}"
-    ensure_table(spark, spark.createDataFrame([], detail_schema), detail_path, keys=["id"])
-    ensure_table(spark, spark.createDataFrame([], report_schema), report_path, keys=["id"])
-
-    rows = details.express_bill_detail(t, bills=increment(t.table("tbl_express_bill"), as_of))
-    upsert_partitioned(rows, detail_path, detail_schema, key="id", partition_by="day")
-
-    day = f"{as_of - dt.timedelta(days=1):%Y-%m-%d}"
-    stored = _stored(spark, detail_path, detail_schema)
-    report_row = express_bill_summary(stored.where(F.col("day") == day))
-    reports = _stored(spark, report_path, report_schema)
-    replace_table(reports.join(report_row.select("id"), "id", "left_anti").unionByName(report_row), report_path)
-    return stored.join(rows.select("id"), "id", "left_semi")
-
-
-def refresh_full(spark: SparkSession, t: Tables, warehouse: str) -> DataFrame:
-    """Full rebuild: replaces the detail table from all current bills, then rewrites every report row."""
-    detail_path, report_path = f"{warehouse}/{DETAIL}", f"{warehouse}/{REPORT}"
-    detail = details.express_bill_detail(t)
+    path = f"{warehouse}/{subject.name}_detail"
+    # The increment's joins run once; the upsert reads the written rows several times.
+    rows = write_keyed_table(subject.new_rows(t, as_of), f"{warehouse}/{subject.name}_increment/{uuid.uuid4().hex[:12]}")
+    ensure_table(spark, rows, path, keys=["id"])
+    upsert_partitioned(rows, path, rows.schema, key="id", partition_by="day")
+    stored = read_stored(spark, path, rows.schema)
+    _upsert_report(subject.summary(stored.where(F.col("day") == subject.day_before(as_of))), f"{warehouse}/{subject.name}_daily_report")
+    return rows
+
+
+def refresh_full(spark: SparkSession, t: Tables, warehouse: str, subject: Subject = EXPRESS_BILLS) -> DataFrame:
+    """Full rebuild: replaces the detail table from all current facts, then rewrites every report row."""
     # Neither result reads the table it replaces, so both are written in place without staging.
-    stored = write_keyed_table(detail, detail_path, partition_by="day")
-    return write_keyed_table(express_bill_summary(stored), report_path)
+    stored = write_keyed_table(subject.detail(t), f"{warehouse}/{subject.name}_detail", partition_by="day")
+    return write_keyed_table(subject.summary(stored), f"{warehouse}/{subject.name}_daily_report")
+
+
+def refresh_customers(spark: SparkSession, t: Tables, warehouse: str, as_of: dt.date) -> DataFrame:
+    """Replaces the customer detail table and upserts the KPI row of ``as_of``; returns the detail table."""
+    stored = write_keyed_table(details.customer_detail(t), f"{warehouse}/customer_detail")
+    _upsert_report(reports.customer_summary(stored, as_of), f"{warehouse}/customer_kpi_report")
+    return stored
 
 
 DAILY_AS_OF = dt.date(2026, 6, 1)
@@ -80,14 +116,19 @@ DAILY_AS_OF = dt.date(2026, 6, 1)
 
 def daily_subject_refresh_job(spark: SparkSession, source_dir: str, as_of: dt.date = DAILY_AS_OF) -> DataFrame:
     """Daily incremental run of the express bill subject for the day before ``as_of``."""
-    warehouse = new_run_dir(spark, "express_bill_subject")
-    return refresh_daily(spark, mirror_for(spark, source_dir), warehouse, as_of)
+    return refresh_daily(spark, mirror_for(spark, source_dir), new_run_dir(spark, "express_bill_subject"), as_of)
 
 
 def full_subject_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Full rebuild of the express bill subject, after an earlier daily run into the same warehouse."""
-    t = mirror_for(spark, source_dir)
-    warehouse = new_run_dir(spark, "express_bill_subject")
-    refresh_daily(spark, t, warehouse, DAILY_AS_OF)
-    return refresh_full(spark, t, warehouse)
-
+    """Full rebuild of the express bill subject."""
+    return refresh_full(spark, mirror_for(spark, source_dir), new_run_dir(spark, "express_bill_subject"))
+
+
+def all_subjects_refresh_job(spark: SparkSession, source_dir: str, as_of: dt.date = DAILY_AS_OF) -> DataFrame:
+    """Daily run of all six subjects for the day before ``as_of``: how many detail rows each one wrote."""
+    t, warehouse = mirror_for(spark, source_dir), new_run_dir(spark, "subjects")
+    written = {s.name: refresh_daily(spark, t, warehouse, as_of, s) for s in SUBJECTS}
+    written["customer"] = refresh_customers(spark, t, warehouse, as_of)
+    counts = [rows.agg(F.count(F.lit(1)).alias("detail_rows")).select(F.lit(name).alias("subject"), "detail_rows")
+              for name, rows in written.items()]
+    return reduce(DataFrame.unionByName, counts)

@@ -22,7 +22,7 @@ from cargolake.sources import layout
 
 def project_and_cast_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Vehicles projected in one pass: rename, strict integer casts, date part and a literal source tag."""
-    vehicles = mirror_for(spark, source_dir).state("tbl_transport_tool")
+    vehicles = mirror_for(spark, source_dir, "tbl_transport_tool").state("tbl_transport_tool")
     img = F.col("image")
     return relational.project(
         vehicles,
@@ -39,7 +39,7 @@ def project_and_cast_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def scan_where_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parcels that are heavy, mid-priced, of two product names, marked fragile or not, and consistently couponed."""
-    packages = mirror_for(spark, source_dir).table("tbl_express_package")
+    packages = mirror_for(spark, source_dir, "tbl_express_package").table("tbl_express_package")
     return relational.scan_where(
         packages,
         ["id", "cid", "name", "weight", "actual_amount"],
@@ -58,20 +58,20 @@ COURIER_EXAMPLE = {"dot_id": 1, "state": 1, "name": None, "job_num": None}
 
 def query_by_example_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first 50 couriers by id of outlet 1 in state 1 (fields left unset constrain nothing)."""
-    couriers = mirror_for(spark, source_dir).table("tbl_courier")
+    couriers = mirror_for(spark, source_dir, "tbl_courier").table("tbl_courier")
     found = relational.query_by_example(couriers, COURIER_EXAMPLE, key="id", limit=50)
     return found.select("id", "name", "dot_id", "state")
 
 
 def facet_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hit total and per-value counts of channel and terminal over waybills with transform type 1."""
-    waybills = mirror_for(spark, source_dir).table("tbl_waybill")
+    waybills = mirror_for(spark, source_dir, "tbl_waybill").table("tbl_waybill")
     return relational.facet_counts(waybills, F.col("transform_type") == 1, ["order_channel_id", "order_terminal_type"])
 
 
 def order_by_created_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 100 earliest-created express bills, NULL creation times first, ties by id."""
-    bills = mirror_for(spark, source_dir).table("tbl_express_bill")
+    bills = mirror_for(spark, source_dir, "tbl_express_bill").table("tbl_express_bill")
     return relational.order_by_created(bills.select("id", "cdt"), 100).select("rank", "id", "cdt")
 
 
@@ -80,7 +80,7 @@ CUSTOMER_TYPE_LABELS = {1: "individual", 2: "business"}
 
 def recode_values_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer type labels from a caller mapping with a default, and the next registration channel number."""
-    customers = mirror_for(spark, source_dir).table("tbl_customer")
+    customers = mirror_for(spark, source_dir, "tbl_customer").table("tbl_customer")
     labelled = relational.recode(customers, "type", CUSTOMER_TYPE_LABELS, "other", "type_label")
     return labelled.select(
         "id", "type", "type_label", (F.col("reg_channel_id").try_cast("int") + F.lit(1)).alias("reg_channel_next")
@@ -98,7 +98,7 @@ ELAPSED_AS_OF = dt.datetime(2026, 3, 1)
 
 def elapsed_between_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Elapsed time, earlier/later, in-effect flag and shifted times of every transport record."""
-    records = mirror_for(spark, source_dir).table("tbl_transport_record")
+    records = mirror_for(spark, source_dir, "tbl_transport_record").table("tbl_transport_record")
     return with_elapsed(records, "start_vehicle_dt", "predict_arrivals_dt", ELAPSED_AS_OF).select(
         "id", "elapsed_ms", "elapsed_days", "earlier", "later", "in_effect", "start_plus_1d", "arrival_minus_30m"
     )
@@ -106,7 +106,7 @@ def elapsed_between_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def partitioned_layout_write_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transport records stored by month of creation and 3 hash buckets of id, read back with the layout columns."""
-    records = mirror_for(spark, source_dir).table("tbl_transport_record")
+    records = mirror_for(spark, source_dir, "tbl_transport_record").table("tbl_transport_record")
     return layout.write_partitioned(records, new_run_dir(spark, "partitioned_layout"), hash_by="id", buckets=3, range_by="cdt")
 
 
@@ -129,5 +129,5 @@ def calendar_days_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Date dimension of every day on which a current express bill was created (ISO weeks, month/quarter/year bounds)."""
     from cargolake.functions.dates import calendar_table
 
-    bills = mirror_for(spark, source_dir).table("tbl_express_bill")
+    bills = mirror_for(spark, source_dir, "tbl_express_bill").table("tbl_express_bill")
     return calendar_table(bills.where(F.col("cdt").isNotNull()).select(F.to_date("cdt").alias("day")))

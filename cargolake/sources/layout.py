@@ -9,6 +9,8 @@ the new content is first written to a staging folder next to the target.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +60,7 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
 def require_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """Fails the write of any row whose key is NULL (checked row by row, inside the write itself)."""
     checks = [F.assert_true(F.col(k).isNotNull(), f"NULL key {k}") for k in keys]
-    return df.where(F.coalesce(*[c.isNull() for c in checks], F.lit(True)))
+    return df.where(reduce(and_, [c.isNull() for c in checks]))
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -196,7 +198,7 @@ def write_partitioned(
     """Lays a table out by hash buckets of a key, by monthly half-open ranges of a time, or both; reads it back.
 
     The layout columns ``month`` and ``bucket`` become folders, so readers prune
-    them; rows are repartitioned by the layout so each folder gets few files.
+    them; rows are rebalanced by the layout, so each folder gets few files and a large one is split over tasks.
     """
     out = df
     parts: list[str] = []
@@ -206,6 +208,6 @@ def write_partitioned(
     if hash_by:
         out = out.withColumn("bucket", hash_bucket(F.col(hash_by), buckets))
         parts.append("bucket")
-    out.repartition(*parts).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+    (out.hint("rebalance", *parts) if parts else out).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
         *parts).parquet(path)
     return read_stored(df.sparkSession, path, out.select(*[c for c in out.columns if c not in parts], *parts).schema).select(*out.columns)

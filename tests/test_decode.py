@@ -111,3 +111,10 @@ def test_totals_stand_also_without_rows(spark):
     empty = spark.createDataFrame([], "k string, n long")
     assert [tuple(r) for r in with_total(empty, "k").collect()] == [("*", 0)]
     assert [tuple(r) for r in facet_counts(empty, F.lit(True), ["k"]).collect()] == [("_total", None, 0)]
+
+
+def test_a_quoted_event_time_does_not_reject_a_canal_event(spark):
+    """The event is made up for the test."""
+    event = '{"data":[{"id":"7"}],"es":"1700000000000","id":"5","isDdl":false,"table":"crm_customer","type":"INSERT"}'
+    (row,) = decode.parse_canal(frame(spark, [event], topic="crm")).collect()
+    assert (row.es, row.batch_id, row.data) == (1700000000000, 5, {"id": "7"})
