@@ -38,9 +38,13 @@ SEPARATORS = " ._-"
 # between letters of one word, and a sign or separator that stands for itself.
 SIGN, RUN, GAP, ITSELF = 1.0, 0.5, 0.3, 3.0
 
-_EDGE = ".,;:?!\"'()[]{}<>«»¿¡…"
+# Signs around a word: those that never stand for a letter of it, and all.
+_EDGE = ".,;:?\"'()[]{}<>«»¿¡…"
+_SIGNS = _EDGE + "!@$|+€*"
 _spaced = re.compile(r"(?<!\S)\S(?:[ ._-]\S){3,}(?!\S)")
-_disguised = re.compile(r"[^\W\d_][\d@$!|+€*._-]+[^\W\d_]|^[\d@$!|+€]+[^\W\d_]|[^\W\d_][\d@$]+$|([^\W\d_])\1\1")
+_disguised = re.compile(r"[^\W\d_][\d@$!|+€*._-]+[^\W\d_]|^[\d@$!|+€*]+[^\W\d_]|[^\W\d_][\d@$!|+€*]+$|([^\W\d_])\1")
+_doubled = re.compile(r"(\S)[ ._-]?\1")
+_run = re.compile(r"([^\W\d_])\1+")
 
 
 def _letter_class(char: str) -> int:
@@ -75,29 +79,43 @@ def character_model(docs: DataFrame) -> np.ndarray:
     return -np.log(share).astype(np.float32).reshape(-1)
 
 
-def restore(unit: str, costs: np.ndarray) -> str:
-    """The most likely reading of a disguised word or of a row of spaced letters, in lower case."""
-    paths = {(0, 0, 0, ""): (0.0, "")}
-    previous = ""
+def restore(unit: str, costs: np.ndarray, run: float = RUN, gap: float = GAP, space: float = ITSELF) -> str:
+    """The most likely reading of a disguised word or of a row of spaced letters, in lower case.
+
+    ``run``, ``gap`` and ``space`` are the costs of a letter left out of a run, and of a separator within a word and
+    between two words. Of a run longer than three, three are read.
+    """
+    # A path is its last letter and the path before it, so each step costs the same however long the unit is.
+    paths: dict = {(0, 0, 0, ""): (0.0, None)}
+    previous, length = "", 0
     for char in unit:
+        if char not in SEPARATORS:
+            previous, length = char, length + 1 if char == previous else 1
+            if length > 3:
+                continue
         options = [(char, 0.0 if char.isalpha() else ITSELF)]
         options += [(letter, SIGN) for letter in READINGS.get(char, "")]
         if char in SEPARATORS:
-            options = [("", GAP), (" ", ITSELF)]
+            options = [("", gap), (" ", space)]
+        elif length > 1:
+            options.append(("", run))
         following: dict = {}
-        for (a, b, c, last), (cost, text) in paths.items():
-            choices = [*options, ("", RUN)] if char == previous else options
-            for letter, own in choices:
+        for (a, b, c, last), (cost, path) in paths.items():
+            for letter, own in options:
                 total, state = cost + own, (a, b, c, last)
                 if letter:
                     k = _letter_class(letter)
                     total += float(costs[(a << 15) | (b << 10) | (c << 5) | k])
                     state = (b, c, k, letter)
                 if state not in following or total < following[state][0]:
-                    following[state] = total, text + letter
-        paths, previous = following, char
-    end = lambda state, cost: cost + float(costs[(state[0] << 15) | (state[1] << 10) | (state[2] << 5)])
-    return min((end(state, cost), text) for state, (cost, text) in paths.items())[1]
+                    following[state] = total, (path, letter) if letter else path
+        paths = following
+    end = lambda state: paths[state][0] + float(costs[(state[0] << 15) | (state[1] << 10) | (state[2] << 5)])
+    path, letters = paths[min(paths, key=lambda state: (end(state), state))][1], []
+    while path:
+        path, letter = path
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 class Reader:
@@ -123,9 +141,19 @@ class Reader:
 
     def _read(self, token: str) -> tuple[str, ...]:
         word = token.strip(_EDGE)
-        if len(word) > 60 or not (" " in word or _disguised.search(word)):
-            return (word,) if len(word) > 2 else ()
-        return tuple(w for w in {word, *restore(word, self.costs).split()} if len(w) > 2)
+        # A sign at the edge is a letter of the word ("!diot") or stands beside it ("idiot!").
+        forms = {word, word.lstrip(_SIGNS), word.rstrip(_SIGNS), word.strip(_SIGNS)}
+        return tuple({w for form in forms for w in (form.strip(_SIGNS), *self._restored(form)) if len(w) > 2})
+
+    def _restored(self, word: str) -> Iterator[str]:
+        if word.isalpha() and len(_run.findall(word)) == 1:
+            # With one run of letters there is nothing to search for: both shorter spellings are read.
+            yield from (_run.sub(r"\1", word), _run.sub(r"\1\1", word))
+        elif " " in word or _disguised.search(word):
+            # A doubled letter may be part of the word, and a row of letters may be one word or a sentence.
+            for run in (RUN, np.inf) if _doubled.search(word) else (RUN,):
+                for gap, space in ((GAP, ITSELF), (0.0, 0.0)) if " " in word else ((GAP, ITSELF),):
+                    yield from (w.strip(_SIGNS) for w in restore(word, self.costs, run, gap, space).split())
 
 
 def beginnings(word: str) -> list[str]:

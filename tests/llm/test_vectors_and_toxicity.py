@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from cargolake.llm.nearest_vectors import nearest_neighbours
-from cargolake.llm.toxicity import character_model, drop_toxic, restore, toxicity_score
+from cargolake.llm.toxicity import Reader, character_model, drop_toxic, restore, toxicity_score
 
 
 def test_neighbours_equal_a_full_search(spark):
@@ -34,7 +34,8 @@ def test_toxic_documents_are_found_in_disguise(spark):
         if n % 4 == 0:
             text.insert(rng.randint(0, 20), rng.choice(["grumblepot", "fiddlewit"]))
         rows.append((n, " ".join(text), int(n % 4 == 0)))
-    hidden = ["you f1ddlew1t", "f i d d l e w i t", "grrrumblepot"]
+    hidden = ["you f1ddlew1t", "f i d d l e w i t", "grrrumblepot", "ggrumblepot", "grummblepott", "f!ddlewit!", "gr" + "u" * 90 + "mblepot"]
+    hidden += [" ".join("morninglittlegardenandagrumblepotpeople"), " ".join("harbourpeoplemorningfiddlewitwindow")]
     tests = [(1000 + n, f"river stone {t} letter", 1) for n, t in enumerate(hidden)] + [(2000, "river stone", 0), (2001, "", 0), (2002, None, 0)]
     docs = spark.createDataFrame(rows + tests, "doc_id long, text string, toxic int")
     labels = docs.where("doc_id < 1000").select("doc_id", "toxic")
@@ -42,3 +43,11 @@ def test_toxic_documents_are_found_in_disguise(spark):
     assert all((scores[n] >= 0.7) == bool(toxic) for n, _, toxic in rows + tests)
     assert restore("w1nd0w", character_model(docs)) == "window"
     assert drop_toxic(docs.limit(0), labels.limit(0)).count() == 0
+
+
+def test_signs_at_the_edge_of_a_word_are_read_as_letters(spark):
+    """The words are made up for the test."""
+    docs = spark.createDataFrame([("inkwell island lantern illness little",) for _ in range(50)], "text string")
+    read = Reader(character_model(docs))
+    assert "inkwell" in read("!nkwell") and "island" in read("(!sland!)") and "lantern" in read("**lantern!**")
+    assert "inkwell" in read(" ".join("inkwell" * 400))
