@@ -8,9 +8,10 @@ documents show to be toxic.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -47,46 +48,83 @@ _doubled = re.compile(r"(\S)[ ._-]?\1")
 _run = re.compile(r"([^\W\d_])\1+")
 
 
-def _letter_class(char: str) -> int:
-    """0 for the border of a word, 1 to 26 for a to z, 27 for digits, 28 for other ASCII signs, 29 for all others."""
-    if "a" <= char <= "z":
-        return ord(char) - 96
-    return 0 if char.isspace() else 27 if char.isdigit() else 28 if char.isascii() else 29
-
-
-_CLASSES = np.array([_letter_class(chr(b).lower()) if b < 128 else 29 for b in range(256)], dtype=np.int64)
+class CharacterModel:
+    """Cost of a character after the three before it, from counts of all rows of four characters (``gram, n``).
 
+    Words begin and end with a space. Rows never seen are judged by their last three characters, and so on.
+    """
 
-def character_model(docs: DataFrame) -> np.ndarray:
-    """Cost of each character class after the three before it (an array of 32**4), counted over all texts."""
+    def __init__(self, grams: Iterable[tuple[str, int]]):
+        counts: dict[str, int] = defaultdict(int)
+        totals: dict[str, int] = defaultdict(int)
+        for gram, n in grams:
+            for k in range(4):
+                counts[gram[k:]] += n
+                totals[gram[k:-1]] += n
+        self.counts, self.totals = dict(counts), dict(totals)
+        self.rest = 1 / (1 + sum(len(gram) == 1 for gram in counts))
+        self.known: dict[str, float] = {}
+
+    def __call__(self, gram: str) -> float:
+        cost = self.known.get(gram)
+        if cost is None:
+            if len(self.known) > KNOWN_TOKENS:
+                self.known.clear()
+            cost = self.known[gram] = -math.log(self._share(gram))
+        return cost
+
+    def _share(self, gram: str) -> float:
+        if not gram:
+            return self.rest
+        return (self.counts.get(gram, 0) + 4 * self._share(gram[1:])) / (self.totals.get(gram[:-1], 0) + 4)
+
+
+def _grams(chars: np.ndarray) -> Iterator[tuple[str, int]]:
+    """Every row of four characters (given as code points) with its count."""
+    alphabet = np.flatnonzero(np.bincount(chars))
+    if len(alphabet) > 2**15:
+        # Four places in the alphabet would not fit into one number.
+        half = len(chars) // 2
+        yield from _grams(chars[:half + 3])
+        yield from _grams(chars[half:])
+        return
+    places = np.zeros(alphabet[-1] + 1, dtype=np.int64)
+    places[alphabet] = np.arange(len(alphabet))
+    c = places[chars]
+    rows, counts = np.unique((c[:-3] << 45) | (c[1:-2] << 30) | (c[2:-1] << 15) | c[3:], return_counts=True)
+    letters = alphabet[(rows[:, None] >> np.array([45, 30, 15, 0])) & (2**15 - 1)].astype("<u4")
+    yield from zip(np.ascontiguousarray(letters).view("<U4")[:, 0].tolist(), counts.tolist())
+
+
+def character_model(docs: DataFrame) -> CharacterModel:
+    """The character model of all texts in lower case, whatever alphabets they use."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(32**4, dtype=np.int64)
+        found: dict[str, int] = defaultdict(int)
+        rows = lambda: pa.RecordBatch.from_pydict({"gram": pa.array(found.keys(), pa.string()), "n": pa.array(found.values(), pa.int64())})
         for _, texts in text_slices(batches, 1_000_000):
-            c = _CLASSES[np.frombuffer((" " + " ".join(texts) + " ").encode(), dtype=np.uint8)]
-            c = c[np.append(True, (c[1:] != 0) | (c[:-1] != 0))]
-            counts += np.bincount((c[:-3] << 15) | (c[1:-2] << 10) | (c[2:-1] << 5) | c[3:], minlength=32**4)
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["gram", "n"])
-
-    rows = docs.select("text").mapInArrow(run, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(32**4)
-    counts[rows["gram"].to_numpy(dtype=np.int64)] = rows["n"]
-    share = np.full(32, 1 / 32)
-    for order in range(4):
-        own = counts.reshape(-1, *[32] * (order + 1)).sum(axis=0)
-        share = (own + 4 * share) / (own.sum(axis=-1, keepdims=True) + 4)
-    return -np.log(share).astype(np.float32).reshape(-1)
-
-
-def restore(unit: str, costs: np.ndarray, run: float = RUN, gap: float = GAP, space: float = ITSELF) -> str:
+            text = " ".join(" ".join(texts).lower().replace("\0", " ").split())
+            if len(text) > 1:
+                for gram, n in _grams(np.frombuffer(f" {text} ".encode("utf-32-le"), dtype="<u4")):
+                    found[gram] += n
+            if len(found) > KNOWN_TOKENS:
+                yield rows()
+                found.clear()
+        yield rows()
+
+    rows = docs.select("text").mapInArrow(run, "gram string, n bigint").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
+    return CharacterModel(zip(rows["gram"], rows["n"].tolist()))
+
+
+def restore(unit: str, costs: CharacterModel, run: float = RUN, gap: float = GAP, space: float = ITSELF) -> str:
     """The most likely reading of a disguised word or of a row of spaced letters, in lower case.
 
     ``run``, ``gap`` and ``space`` are the costs of a letter left out of a run, and of a separator within a word and
     between two words. Of a run longer than three, three are read.
     """
-    # A path is its last letter and the path before it, so each step costs the same however long the unit is.
-    paths: dict = {(0, 0, 0, ""): (0.0, None)}
+    # For each last three letters, the best path: its last letter and the path before it, so that each step costs the
+    # same however long the unit is.
+    paths: dict = {"   ": (0.0, None)}
     previous, length = "", 0
     for char in unit:
         if char not in SEPARATORS:
@@ -97,20 +135,19 @@ def restore(unit: str, costs: np.ndarray, run: float = RUN, gap: float = GAP, sp
         options += [(letter, SIGN) for letter in READINGS.get(char, "")]
         if char in SEPARATORS:
             options = [("", gap), (" ", space)]
-        elif length > 1:
+        elif length > 1 and run < np.inf:
             options.append(("", run))
         following: dict = {}
-        for (a, b, c, last), (cost, path) in paths.items():
+        for before, (cost, path) in paths.items():
             for letter, own in options:
-                total, state = cost + own, (a, b, c, last)
+                total, state = cost + own, before
                 if letter:
-                    k = _letter_class(letter)
-                    total += float(costs[(a << 15) | (b << 10) | (c << 5) | k])
-                    state = (b, c, k, letter)
+                    total += costs(before + letter)
+                    state = before[1:] + letter
                 if state not in following or total < following[state][0]:
                     following[state] = total, (path, letter) if letter else path
         paths = following
-    end = lambda state: paths[state][0] + float(costs[(state[0] << 15) | (state[1] << 10) | (state[2] << 5)])
+    end = lambda state: paths[state][0] + costs(state + " ")
     path, letters = paths[min(paths, key=lambda state: (end(state), state))][1], []
     while path:
         path, letter = path
@@ -121,7 +158,7 @@ def restore(unit: str, costs: np.ndarray, run: float = RUN, gap: float = GAP, sp
 class Reader:
     """Finds the distinct words of texts, disguised ones restored, and remembers the tokens that it has read."""
 
-    def __init__(self, costs: np.ndarray):
+    def __init__(self, costs: CharacterModel):
         self.costs = costs
         self.known: dict[str, tuple[str, ...]] = {}
 
@@ -161,7 +198,7 @@ def beginnings(word: str) -> list[str]:
     return [*(word[:k] for k in range(3, min(len(word), 8) + 1)), word + " "]
 
 
-def toxic_beginnings(docs: DataFrame, labels: DataFrame, costs: np.ndarray) -> tuple[dict[str, float], float]:
+def toxic_beginnings(docs: DataFrame, labels: DataFrame, costs: CharacterModel) -> tuple[dict[str, float], float]:
     """Word beginnings with the share of toxic documents among those that have them, and the share without any.
 
     Learns from about ``TRAIN_DOCUMENTS`` labelled documents at most, chosen by a hash of their id. Each beginning in turn

@@ -51,3 +51,14 @@ def test_signs_at_the_edge_of_a_word_are_read_as_letters(spark):
     read = Reader(character_model(docs))
     assert "inkwell" in read("!nkwell") and "island" in read("(!sland!)") and "lantern" in read("**lantern!**")
     assert "inkwell" in read(" ".join("inkwell" * 400))
+
+
+def test_letters_of_any_alphabet_count_as_themselves(spark):
+    """The texts are made up for the test."""
+    docs = spark.createDataFrame([("élève été forêt дорога молоко",)] * 60 + [("\0",), ("",), (None,), ("é",)], "text string")
+    costs = character_model(docs)
+    assert costs("élèv") < costs("élév") and costs("локо") < costs("лоро")
+    assert restore("é l è v e", costs) == "élève" and restore("f0rêt", costs) == "forêt"
+    assert costs.counts["ève "] == 60
+    every = "".join(map(chr, range(0x4E00, 0x9FFF))) + "".join(map(chr, range(0x20000, 0x2A000)))
+    assert character_model(spark.createDataFrame([(every,)], "text string")).counts[every[30000:30004]] == 1
