@@ -147,3 +147,18 @@ def test_compaction_keeps_the_state(spark, scratch_dir):
     before = _state(mirror.store_state(spark, store))
     assert mirror.compact_all(spark, store) == 2
     assert _state(mirror.store_state(spark, store)) == before
+
+
+def test_interrupted_mirror_resumes_and_loses_nothing(spark, scratch_dir, monkeypatch):
+    from cargolake.streaming import jobs
+
+    applied = []
+    plain = mirror.MirrorSink.__call__
+    monkeypatch.setattr(mirror.MirrorSink, "__call__", lambda self, batch, n: (applied.append(n), plain(self, batch, n))[1])
+    rows = _change_log(seed=17)
+    for name, part in (("ogg_base_load", rows[:20]), ("ogg_messages", rows[20:])):
+        _write_files(spark, part, RECORD_SCHEMA, f"{scratch_dir}/{name}.parquet", parts=1)
+    state = _state(jobs.mirror_stream_restart_job(spark, scratch_dir))
+    expected = latest_by_key(ogg_store_changes(spark.createDataFrame(rows, RECORD_SCHEMA))).where(F.col("op") != "delete")
+    assert state == _state(expected)
+    assert applied == [0, 1, 2, 3, 3, 4, 5]
