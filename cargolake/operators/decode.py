@@ -52,8 +52,9 @@ CANAL_ENVELOPE = T.StructType(
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 
-# A JSON number that is the value of a field, and what stands before it.
-_NUMBER = r'((?<!\\)"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
+# A JSON number that is the value of a field, after the whole quoted name of the field. What follows a quote that closes
+# a text is white space or a sign, and no name starts so; text values that look like numbers or fields stay as they are.
+_NUMBER = r'([{,]\s*"[^"\\\s,:}\]][^"\\]*+"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
 
 # Envelope field that only needs the table name, read without a full decode.
 _TABLE_ONLY = T.StructType([T.StructField("table", T.StringType())])

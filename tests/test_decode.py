@@ -1,3 +1,6 @@
+import json
+import random
+
 from pyspark.sql import functions as F
 
 from cargolake.functions import cdc
@@ -23,6 +26,17 @@ def test_only_complete_json_objects_parse_and_the_rest_are_rejects(spark):
     assert rejected == [2, 3, 4, 5]
 
 
+def test_images_with_any_text_decode_as_python_reads_them(spark):
+    rng = random.Random(3)
+    # Made-up text values that look like numbers, fields or the ends of objects.
+    pieces = [": 5,", ":12}", '"', "\\", ",", "{", "}", '"a":7,', "x", " ", "1.50", ':"', "\n", "é", "[", "]"]
+    value = lambda: rng.choice([None, rng.randint(-9, 10**17), round(rng.random(), 3), "".join(rng.choices(pieces, k=rng.randint(0, 6)))])
+    images = [{"id": n, **{f"c{k}": value() for k in range(5)}} for n in range(300)]
+    rows = decode.parse_ogg(frame(spark, [ogg("tbl_pkg", "I", image["id"], after=image) for image in images])).collect()
+    as_text = lambda v: v if v is None or isinstance(v, str) else json.dumps(v)
+    assert {int(r.after["id"]): r.after for r in rows} == {i["id"]: {k: as_text(v) for k, v in i.items()} for i in images}
+
+
 def test_row_image_prefers_after_then_before_and_drops_imageless(spark):
     values = [
         ogg("tbl_pkg", "U", 1, before={"id": 1, "v": "old"}, after={"id": 1, "v": "new"}),
