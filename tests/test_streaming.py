@@ -1,14 +1,17 @@
 """Streaming laws: any micro-batch split, restarts after failures and replays give the same state."""
 
+import json
 import os
 import random
 
 from pyspark.sql import functions as F
 
-from cargolake.operators import decode
-from cargolake.plans.mirror import build_mirror, latest_by_key, ogg_store_changes, ogg_store_changes_from_envelope
+from cargolake import schemas
+from cargolake.plans.mirror import build_mirror, latest_by_key, ogg_store_changes
 from cargolake.sources.topics import LINE_SCHEMA, RECORD_SCHEMA, read_change_stream, read_line_stream
-from cargolake.streaming import mirror
+from cargolake.streaming import jobs, mirror
+from cargolake.streaming.jobs import document_columns
+from cargolake.streaming.mirror import KeyedTables, TableSink
 from cargolake.streaming.words import TotalsSink, running_counts
 from records import ogg
 
@@ -38,54 +41,66 @@ def _state(df):
     return sorted((r.table_name, r.id, r.seq) for r in df.collect())
 
 
-def test_mirror_stream_survives_a_failed_batch_and_equals_a_batch_rebuild(spark, scratch_dir):
+def _expected(spark, rows):
+    """Current rows of a log by one batch computation."""
+    changes = ogg_store_changes(spark.createDataFrame(rows, RECORD_SCHEMA))
+    return _state(latest_by_key(changes).where(F.col("op") != "delete"))
+
+
+def test_typed_tables_are_current_after_every_batch_and_replays_change_nothing(spark, scratch_dir):
     rows = _change_log()
-    src = _write_files(spark, rows, RECORD_SCHEMA, f"{scratch_dir}/topic", parts=4)
-    store, ckpt = f"{scratch_dir}/store", f"{scratch_dir}/ckpt"
-
-    class FailOnce(mirror.MirrorSink):
-        failed = False
-
-        def __call__(self, batch, batch_id):
-            super().__call__(batch, batch_id)
-            if batch_id == 1 and not FailOnce.failed:
-                FailOnce.failed = True
-                raise RuntimeError("simulated crash after the batch's write")
-
-    def run(sink):
-        stream = read_change_stream(spark, src, max_files_per_trigger=1)
-        q = stream.writeStream.queryName("mirror_test").foreachBatch(sink).option("checkpointLocation", ckpt).trigger(
-            availableNow=True).start()
-        try:
-            mirror.run_to_end(q)
-        except Exception:
-            return False
-        return True
-
-    assert not run(FailOnce(store, ogg_store_changes_from_envelope, decode.with_ogg_envelope, compact_every=2))
-    assert run(FailOnce(store, ogg_store_changes_from_envelope, decode.with_ogg_envelope, compact_every=2))
-
-    records = spark.read.schema(RECORD_SCHEMA).parquet(src)
-    expected = latest_by_key(ogg_store_changes(records)).where(F.col("op") != "delete")
-    assert _state(mirror.store_state(spark, store)) == _state(expected)
-
-    early = spark.createDataFrame(records.where(F.col("kafka_offset") < 20).collect(), RECORD_SCHEMA)
-    mirror.MirrorSink(store, ogg_store_changes_from_envelope, decode.with_ogg_envelope, compact_every=0)(early, 99)
-    assert _state(mirror.store_state(spark, store)) == _state(expected)
-
-
-def test_batch_rebuild_equals_one_stream_over_the_same_records(spark, scratch_dir):
-    rows = _change_log(seed=5)
-    src = _write_files(spark, rows, RECORD_SCHEMA, f"{scratch_dir}/topic", parts=1)
-    store, ckpt = f"{scratch_dir}/store", f"{scratch_dir}/ckpt"
-    mirror.run_to_end(mirror.mirror_stream(read_change_stream(spark, src), store, ckpt, "rebuild_test"))
-    streamed = mirror.store_state(spark, store)
-    typed = mirror.StreamingMirrorStore(spark, store).table("tbl_pkg")
-    assert typed.count() == streamed.where("table_name = 'tbl_pkg'").count()
+    tables = KeyedTables(spark, f"{scratch_dir}/tables", buckets=3)
+    sink, seen = TableSink(tables), []
+    for n in range(0, len(rows), 31):
+        batch, seen = spark.createDataFrame(rows[n:n + 31], RECORD_SCHEMA), seen + rows[n:n + 31]
+        sink(batch, n)
+        assert _state(tables.together("id", "seq")) == _expected(spark, seen)
+    typed = tables.table("tbl_pkg")
+    assert typed.schema.names == [c for c, _ in schemas.columns("tbl_pkg")]
     assert dict(typed.dtypes)["pw_dot_id"] == "bigint"
-    records = spark.read.schema(RECORD_SCHEMA).parquet(src)
-    expected = latest_by_key(ogg_store_changes(records)).where(F.col("op") != "delete")
-    assert _state(streamed) == _state(expected)
+    before = sorted(typed.collect())
+    sink(spark.createDataFrame(rows[:31], RECORD_SCHEMA), 0)
+    assert sorted(tables.table("tbl_pkg").collect()) == before
+    assert sorted(r for row in before for r in tables.row("tbl_pkg", row.id).collect()) == before
+    assert spark.read.parquet(f"{tables.root}/_rejects").count() == 1
+    assert tables.latest("tbl_pkg").where("op = 'delete' and pw_bill is not null").count() == 0
+
+
+def test_only_the_buckets_of_changed_rows_are_rewritten(spark, scratch_dir):
+    tables = KeyedTables(spark, f"{scratch_dir}/tables", buckets=8)
+    change = lambda pos, key: (None, ogg("tbl_pkg", "I", pos, after={"id": key, "pw_bill": f"E{pos}"}), "parcels", 0, pos, None)
+    TableSink(tables)(spark.createDataFrame([change(k, k) for k in range(40)], RECORD_SCHEMA), 0)
+    files = lambda: set(tables.spark.read.parquet(tables.path("tbl_pkg")).inputFiles())
+    before = files()
+    TableSink(tables)(spark.createDataFrame([change(99, 7)], RECORD_SCHEMA), 1)
+    assert len({os.path.dirname(f) for f in before - files()}) == 1
+    assert tables.row("tbl_pkg", 7).first().pw_bill == "E99"
+
+
+def test_a_bucket_lost_while_it_was_replaced_comes_back(spark, scratch_dir, monkeypatch):
+    rows = _change_log(seed=3)
+    tables = KeyedTables(spark, f"{scratch_dir}/tables", buckets=1)
+    TableSink(tables)(spark.createDataFrame(rows[:50], RECORD_SCHEMA), 0)
+    with monkeypatch.context() as m:
+        # The application ends with the new content staged and the old content gone.
+        m.setattr(mirror, "remove_own_path", lambda *_: None)
+        TableSink(tables)(spark.createDataFrame(rows[50:], RECORD_SCHEMA), 1)
+        tables._nothing("tbl_pkg").write.mode("overwrite").parquet(f"{tables.path('tbl_pkg')}/bucket=0")
+    again = KeyedTables(spark, tables.root, buckets=1)
+    TableSink(again)(spark.createDataFrame(rows[50:], RECORD_SCHEMA), 1)
+    assert _state(again.together("id", "seq")) == _expected(spark, rows)
+
+
+def test_documents_follow_inserts_and_deletes(spark, scratch_dir):
+    index = KeyedTables(spark, f"{scratch_dir}/index", document_columns)
+    record = lambda n, op, **images: (None, ogg("tbl_waybill", op, n, **images), "parcels", 0, n, None)
+    sink = TableSink(index)
+    sink(spark.createDataFrame([record(n, "I", after={"id": n, "waybill_number": f"W{n}"}) for n in range(3)], RECORD_SCHEMA), 0)
+    assert json.loads(index.row("tbl_waybill", 1).first().doc) == {"id": 1, "waybill_number": "W1"}
+    sink(spark.createDataFrame([record(5, "D", before={"id": 1})], RECORD_SCHEMA), 1)
+    assert [r.id for r in index.table("tbl_waybill").orderBy("id").collect()] == [0, 2]
+    assert index.row("tbl_waybill", 1).count() == 0
+    assert index.table("tbl_express_bill").count() == 0
 
 
 def test_word_totals_do_not_depend_on_batching_and_replays_do_not_double_count(spark, scratch_dir):
@@ -122,39 +137,23 @@ def test_batch_mirror_rejects_bad_records(spark, scratch_dir):
     assert store.table("tbl_pkg").count() == store.state("tbl_pkg").count()
 
 
-def test_landing_writes_typed_ods_tables_with_soft_deletes(spark, scratch_dir):
-    from cargolake.streaming.jobs import ods_table
-
+def test_landing_writes_typed_tables_with_soft_deletes(spark, scratch_dir):
     rows = _change_log(seed=4, n=40)
-    src = _write_files(spark, rows, RECORD_SCHEMA, f"{scratch_dir}/topic", parts=2)
-    store, ckpt = f"{scratch_dir}/store", f"{scratch_dir}/ckpt"
-    mirror.run_to_end(mirror.mirror_stream(read_change_stream(spark, src), store, ckpt, "landing_test"))
-    assert mirror.write_typed_tables(spark, mirror.store_latest(spark, store), f"{store}/ods", "ods_", True) == ["tbl_pkg"]
-    ods = ods_table(spark, store, "tbl_pkg")
-    latest = mirror.store_latest(spark, store)
-    assert ods.count() == latest.count()
-    assert ods.where("op = 'delete'").count() == latest.where("op = 'delete'").count()
+    for name, part in (("ogg_base_load", rows[:20]), ("ogg_messages", rows[20:])):
+        _write_files(spark, part, RECORD_SCHEMA, f"{scratch_dir}/{name}.parquet", parts=1)
+    landed = jobs.changelog_landing_stream_job(spark, scratch_dir, f"{scratch_dir}/ods")
+    latest = latest_by_key(ogg_store_changes(spark.createDataFrame(rows, RECORD_SCHEMA)))
+    key = lambda df: sorted((r.id, r.op, r.seq) for r in df.collect())
+    assert key(landed) == key(latest)
+    ods = spark.read.parquet(f"{scratch_dir}/ods/ods_tbl_pkg")
+    assert key(ods) == key(latest)
     assert dict(ods.dtypes)["pw_dot_id"] == "bigint"
 
 
-def test_compaction_keeps_the_state(spark, scratch_dir):
-    rows = _change_log(seed=21)
-    src = _write_files(spark, rows, RECORD_SCHEMA, f"{scratch_dir}/topic", parts=3)
-    store, ckpt = f"{scratch_dir}/store", f"{scratch_dir}/ckpt"
-    query = mirror.mirror_stream(read_change_stream(spark, src, max_files_per_trigger=1), store, ckpt, "compaction_test",
-                                 compact_every=0)
-    mirror.run_to_end(query)
-    before = _state(mirror.store_state(spark, store))
-    assert mirror.compact_all(spark, store) == 2
-    assert _state(mirror.store_state(spark, store)) == before
-
-
 def test_interrupted_mirror_resumes_and_loses_nothing(spark, scratch_dir, monkeypatch):
-    from cargolake.streaming import jobs
-
     applied = []
-    plain = mirror.MirrorSink.__call__
-    monkeypatch.setattr(mirror.MirrorSink, "__call__", lambda self, batch, n: (applied.append(n), plain(self, batch, n))[1])
+    plain = TableSink.__call__
+    monkeypatch.setattr(TableSink, "__call__", lambda self, batch, n: (applied.append(n), plain(self, batch, n))[1])
     rows = _change_log(seed=17)
     for name, part in (("ogg_base_load", rows[:20]), ("ogg_messages", rows[20:])):
         _write_files(spark, part, RECORD_SCHEMA, f"{scratch_dir}/{name}.parquet", parts=1)
