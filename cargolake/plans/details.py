@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cargolake import schemas
 from cargolake.operators.relational import code_slice, decode_code, greatest_per_key, linked_dimension, lookup
 from cargolake.plans.mirror import mirror_for
-from cargolake.session import new_run_dir
+from cargolake.session import table_home
 from cargolake.sources.layout import write_keyed_table
 
 
@@ -311,44 +311,44 @@ def customer_detail(t: Tables) -> DataFrame:
 # Jobs over retained change topics: (spark, source folder) -> stored table read back.
 
 
-def express_bill_detail_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def express_bill_detail_job(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build the express bill detail table from all current bills, stored partitioned by day."""
-    out = new_run_dir(spark, "express_bill_detail")
+    out = table_home(spark, "express_bill_detail", warehouse)
     return write_keyed_table(express_bill_detail(mirror_for(spark, source_dir)), out, partition_by="day")
 
 
-def waybill_detail_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def waybill_detail_job(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build the waybill detail table, stored partitioned by day."""
-    out = new_run_dir(spark, "waybill_detail")
+    out = table_home(spark, "waybill_detail", warehouse)
     return write_keyed_table(waybill_detail(mirror_for(spark, source_dir)), out, partition_by="day")
 
 
-def warehouse_detail_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def warehouse_detail_job(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build the warehouse (transport record) detail table, stored partitioned by day."""
-    out = new_run_dir(spark, "warehouse_detail")
+    out = table_home(spark, "warehouse_detail", warehouse)
     return write_keyed_table(warehouse_detail(mirror_for(spark, source_dir)), out, partition_by="day")
 
 
-def _vehicle_job(spark: SparkSession, source_dir: str, name: str, build) -> DataFrame:
-    out = new_run_dir(spark, name)
+def _vehicle_job(spark: SparkSession, source_dir: str, name: str, build, warehouse: str | None) -> DataFrame:
+    out = table_home(spark, name, warehouse)
     detail, rejects = build(mirror_for(spark, source_dir))
     rejects.write.mode("overwrite").parquet(f"{out}/rejects")
     return write_keyed_table(detail, f"{out}/table", partition_by="day")
 
 
-def dot_vehicle_detail_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def dot_vehicle_detail_job(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build the outlet vehicle detail table (keyed by vehicle); unknown-vehicle assignments go to rejects."""
-    return _vehicle_job(spark, source_dir, "dot_vehicle_detail", dot_vehicle_detail)
+    return _vehicle_job(spark, source_dir, "dot_vehicle_detail", dot_vehicle_detail, warehouse)
 
 
-def warehouse_vehicle_detail_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def warehouse_vehicle_detail_job(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build the warehouse vehicle detail table (keyed by vehicle); unknown-vehicle assignments go to rejects."""
-    return _vehicle_job(spark, source_dir, "warehouse_vehicle_detail", warehouse_vehicle_detail)
+    return _vehicle_job(spark, source_dir, "warehouse_vehicle_detail", warehouse_vehicle_detail, warehouse)
 
 
-def customer_detail_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_detail_job(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build the customer detail table keyed by id."""
-    out = new_run_dir(spark, "customer_detail")
+    out = table_home(spark, "customer_detail", warehouse)
     return write_keyed_table(customer_detail(mirror_for(spark, source_dir)), out)
 
 

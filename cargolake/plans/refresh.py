@@ -31,7 +31,7 @@ from cargolake.plans import details, reports
 from cargolake.plans.details import Tables
 from cargolake.plans.mirror import mirror_for
 from cargolake.session import new_run_dir
-from cargolake.sources.layout import ensure_table, read_stored, replace_table, upsert_partitioned, write_keyed_table
+from cargolake.sources.layout import ensure_table, read_stored, upsert_partitioned, upsert_rows, write_keyed_table
 
 
 def increment(facts: DataFrame, as_of: dt.date) -> DataFrame:
@@ -76,15 +76,6 @@ SUBJECTS = (
 )
 
 
-def _upsert_report(row: DataFrame, path: str) -> DataFrame:
-    """Replaces or adds report rows by id in a small stored report table."""
-    spark = row.sparkSession
-    ensure_table(spark, row, path, keys=["id"])
-    stored = read_stored(spark, path, row.schema)
-    replace_table(stored.join(row.select("id"), "id", "left_anti").unionByName(row), path)
-    return read_stored(spark, path, row.schema)
-
-
 def refresh_daily(spark: SparkSession, t: Tables, warehouse: str, as_of: dt.date, subject: Subject = EXPRESS_BILLS) -> DataFrame:
     """Incremental run for the day before ``as_of``; returns the increment's detail rows as stored."""
     path = f"{warehouse}/{subject.name}_detail"
@@ -93,7 +84,7 @@ def refresh_daily(spark: SparkSession, t: Tables, warehouse: str, as_of: dt.date
     ensure_table(spark, rows, path, keys=["id"])
     upsert_partitioned(rows, path, rows.schema, key="id", partition_by="day")
     stored = read_stored(spark, path, rows.schema)
-    _upsert_report(subject.summary(stored.where(F.col("day") == subject.day_before(as_of))), f"{warehouse}/{subject.name}_daily_report")
+    upsert_rows(subject.summary(stored.where(F.col("day") == subject.day_before(as_of))), f"{warehouse}/{subject.name}_daily_report")
     return rows
 
 
@@ -107,7 +98,7 @@ def refresh_full(spark: SparkSession, t: Tables, warehouse: str, subject: Subjec
 def refresh_customers(spark: SparkSession, t: Tables, warehouse: str, as_of: dt.date) -> DataFrame:
     """Replaces the customer detail table and upserts the KPI row of ``as_of``; returns the detail table."""
     stored = write_keyed_table(details.customer_detail(t), f"{warehouse}/customer_detail")
-    _upsert_report(reports.customer_summary(stored, as_of), f"{warehouse}/customer_kpi_report")
+    upsert_rows(reports.customer_summary(stored, as_of), f"{warehouse}/customer_kpi_report")
     return stored
 
 
@@ -132,3 +123,45 @@ def all_subjects_refresh_job(spark: SparkSession, source_dir: str, as_of: dt.dat
     counts = [rows.agg(F.count(F.lit(1)).alias("detail_rows")).select(F.lit(name).alias("subject"), "detail_rows")
               for name, rows in written.items()]
     return reduce(DataFrame.unionByName, counts)
+
+
+def refresh_vehicles(spark: SparkSession, t: Tables, warehouse: str, subject: Subject) -> DataFrame:
+    """Upserts all vehicles of a subject and all its report rows, and sets assignments of unknown vehicles aside."""
+    build = {"dot_vehicle": details.dot_vehicle_detail, "warehouse_vehicle": details.warehouse_vehicle_detail}[subject.name]
+    detail, rejects = build(t)
+    rejects.write.mode("overwrite").parquet(f"{warehouse}/{subject.name}_rejects")
+    path = f"{warehouse}/{subject.name}_detail"
+    ensure_table(spark, detail, path, keys=["id"])
+    upsert_partitioned(detail, path, detail.schema, key="id", partition_by="day")
+    return upsert_rows(subject.summary(read_stored(spark, path, detail.schema)), f"{warehouse}/{subject.name}_daily_report")
+
+
+def report_measures(spark: SparkSession, warehouse: str, reports_of: dict[str, str]) -> DataFrame:
+    """All stored report rows, one row per subject, report row and measure. ``reports_of`` names each subject's table."""
+    parts = []
+    for subject, name in reports_of.items():
+        rows = spark.read.parquet(f"{warehouse}/{name}")
+        measures = [F.col(c).cast("double").alias(c) for c in rows.columns if c != "id"]
+        melted = rows.select(F.col("id").cast("string").alias("id"), *measures).unpivot("id", rows.columns[1:], "measure", "value")
+        parts.append(melted.select(F.lit(subject).alias("subject"), "id", "measure", "value"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def nightly_refresh(spark: SparkSession, t: Tables, warehouse: str, as_of: dt.date) -> DataFrame:
+    """Refreshes all six subjects in ``warehouse``, whose tables last from night to night; returns all report rows.
+
+    Bills, waybills and transport records are loaded for the day before ``as_of`` only, vehicles and customers in full.
+    A second run for the same day changes no table.
+    """
+    for subject in SUBJECTS:
+        if subject.facts:
+            refresh_daily(spark, t, warehouse, as_of, subject)
+        else:
+            refresh_vehicles(spark, t, warehouse, subject)
+    refresh_customers(spark, t, warehouse, as_of)
+    return report_measures(spark, warehouse, {s.name: f"{s.name}_daily_report" for s in SUBJECTS} | {"customer": "customer_kpi_report"})
+
+
+def nightly_refresh_job(spark: SparkSession, source_dir: str, as_of: dt.date = DAILY_AS_OF, warehouse: str | None = None) -> DataFrame:
+    """One nightly run of all six subjects."""
+    return nightly_refresh(spark, mirror_for(spark, source_dir), warehouse or new_run_dir(spark, "subjects"), as_of)

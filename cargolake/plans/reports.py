@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from cargolake.operators.relational import daily_spread
 from cargolake.plans import details
 from cargolake.plans.mirror import mirror_for
-from cargolake.session import new_run_dir
-from cargolake.sources.layout import write_keyed_table
+from cargolake.session import table_home
+from cargolake.sources.layout import upsert_rows, write_keyed_table
 
 EXPRESS_BILL_DIMS = [("type", "type"), ("dot", "dot_id"), ("channel", "order_channel_id"), ("terminal", "order_terminal_type")]
 WAYBILL_DIMS = [("area", "area_id"), ("company", "sw_company_name"), ("dot", "dot_id"), ("route", "route_id"),
@@ -97,46 +97,46 @@ def customer_summary(detail: DataFrame, as_of: dt.date) -> DataFrame:
 # Jobs: detail table -> report table keyed by day, read back.
 
 
-def _report_job(spark: SparkSession, name: str, detail: DataFrame, summarize) -> DataFrame:
-    out = new_run_dir(spark, name)
+def _report_job(spark: SparkSession, name: str, detail: DataFrame, summarize, warehouse: str | None) -> DataFrame:
+    out = table_home(spark, name, warehouse)
     stored = write_keyed_table(detail, f"{out}/detail", partition_by="day")
     return write_keyed_table(summarize(stored), f"{out}/report")
 
 
-def express_bill_daily_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def express_bill_daily_report_job(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Daily express bill report over the stored express bill detail table."""
     return _report_job(spark, "express_bill_daily_report",
-                       details.express_bill_detail(mirror_for(spark, source_dir)), express_bill_summary)
+                       details.express_bill_detail(mirror_for(spark, source_dir)), express_bill_summary, warehouse)
 
 
-def waybill_daily_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def waybill_daily_report_job(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Daily waybill report over the stored waybill detail table."""
-    return _report_job(spark, "waybill_daily_report", details.waybill_detail(mirror_for(spark, source_dir)), waybill_summary)
+    return _report_job(spark, "waybill_daily_report", details.waybill_detail(mirror_for(spark, source_dir)), waybill_summary, warehouse)
 
 
-def warehouse_daily_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def warehouse_daily_report_job(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Daily transport record report over the stored warehouse detail table."""
     return _report_job(spark, "warehouse_daily_report",
-                       details.warehouse_detail(mirror_for(spark, source_dir)), warehouse_summary)
+                       details.warehouse_detail(mirror_for(spark, source_dir)), warehouse_summary, warehouse)
 
 
-def dot_vehicle_daily_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def dot_vehicle_daily_report_job(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Daily outlet vehicle report over the stored outlet vehicle detail table."""
     detail, _ = details.dot_vehicle_detail(mirror_for(spark, source_dir))
-    return _report_job(spark, "dot_vehicle_daily_report", detail, dot_vehicle_summary)
+    return _report_job(spark, "dot_vehicle_daily_report", detail, dot_vehicle_summary, warehouse)
 
 
-def warehouse_vehicle_daily_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def warehouse_vehicle_daily_report_job(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Daily warehouse vehicle report over the stored warehouse vehicle detail table."""
     detail, _ = details.warehouse_vehicle_detail(mirror_for(spark, source_dir))
-    return _report_job(spark, "warehouse_vehicle_daily_report", detail, warehouse_vehicle_summary)
+    return _report_job(spark, "warehouse_vehicle_daily_report", detail, warehouse_vehicle_summary, warehouse)
 
 
 CUSTOMER_KPI_AS_OF = dt.date(2026, 7, 1)
 
 
-def customer_kpi_report_job(spark: SparkSession, source_dir: str, as_of: dt.date = CUSTOMER_KPI_AS_OF) -> DataFrame:
+def customer_kpi_report_job(spark: SparkSession, source_dir: str, as_of: dt.date = CUSTOMER_KPI_AS_OF, warehouse: str | None = None) -> DataFrame:
     """Customer KPI row for ``as_of`` over the stored customer detail table, upserted by id."""
-    out = new_run_dir(spark, "customer_kpi_report")
+    out = table_home(spark, "customer_kpi_report", warehouse)
     stored = write_keyed_table(details.customer_detail(mirror_for(spark, source_dir)), f"{out}/detail")
-    return write_keyed_table(customer_summary(stored, as_of), f"{out}/report")
+    return upsert_rows(customer_summary(stored, as_of), f"{out}/report")

@@ -110,6 +110,15 @@ def partitioned_layout_write_job(spark: SparkSession, source_dir: str) -> DataFr
     return layout.write_partitioned(records, new_run_dir(spark, "partitioned_layout"), hash_by="id", buckets=3, range_by="cdt")
 
 
+DISTANCE_BOUNDS = [100, 500]
+
+
+def distance_range_layout_job(spark: SparkSession, source_dir: str, bounds: list[int] = DISTANCE_BOUNDS) -> DataFrame:
+    """Transport records stored by ranges of their distance and 5 hash buckets of id, read back with the layout columns."""
+    records = mirror_for(spark, source_dir, "tbl_transport_record").table("tbl_transport_record")
+    return layout.write_ranges(records, new_run_dir(spark, "distance_ranges"), "distance", bounds, hash_by="id", buckets=5)
+
+
 def ensure_and_drop_table_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Creates a keyed express bill table from the typed change rows' schema, then drops it; returns that schema."""
     changes = typed_change_rows_job(spark, source_dir).drop("kafka_partition", "kafka_offset", "seq")

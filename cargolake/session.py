@@ -57,6 +57,11 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
+def table_home(spark: SparkSession, name: str, warehouse: str | None = None) -> str:
+    """Folder of a job's tables: ``<warehouse>/<name>``, whose earlier rows the job replaces, or else a fresh one."""
+    return f"{warehouse.rstrip('/')}/{name}" if warehouse else new_run_dir(spark, name)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, used by streaming queries by default."""
     value = spark.conf.get("spark.checkpoint.dir", None)

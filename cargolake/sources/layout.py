@@ -153,6 +153,15 @@ def ensure_table(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
     return schema
 
 
+def upsert_rows(rows: DataFrame, path: str) -> DataFrame:
+    """Replaces or adds rows by ``id`` in a small stored table, created on first use; returns the table."""
+    spark = rows.sparkSession
+    ensure_table(spark, rows, path, keys=["id"])
+    stored = read_stored(spark, path, rows.schema)
+    replace_table(stored.join(rows.select("id"), "id", "left_anti").unionByName(rows), path)
+    return read_stored(spark, path, rows.schema)
+
+
 def drop_table(spark: SparkSession, path: str) -> bool:
     """Drops a table this application created, if present. Returns whether it existed."""
     existed = path_exists(spark, path)
@@ -183,6 +192,40 @@ def range_label(value: F.Column, bounds: list) -> F.Column:
     return F.when(value.isNotNull(), label)
 
 
+def range_bounds(value: F.Column, bounds: list[int]) -> tuple[F.Column, F.Column]:
+    """Lower (included) and upper (excluded) bound of the range that holds a value, given ascending split points.
+
+    NULL stands for an open end; both are NULL for a NULL value.
+    """
+    splits = F.array(*[F.lit(b).cast("bigint") for b in bounds])
+    lower = F.array_max(F.filter(splits, lambda b: b <= value))
+    upper = F.array_min(F.filter(splits, lambda b: b > value))
+    return F.when(value.isNotNull(), lower), F.when(value.isNotNull(), upper)
+
+
+def write_ranges(df: DataFrame, path: str, range_by: str, bounds: list[int], hash_by: str, buckets: int) -> DataFrame:
+    """Lays a table out by ranges between caller-given bounds and by hash buckets of a key; reads it back.
+
+    The layout columns ``range_from``, ``range_to`` and ``bucket`` are folders. A range that holds much of the table is
+    written by several tasks. See :func:`read_range`.
+    """
+    lower, upper = range_bounds(F.col(range_by), bounds)
+    parts = ["range_from", "range_to", "bucket"]
+    out = df.withColumns({"range_from": lower, "range_to": upper, "bucket": hash_bucket(F.col(hash_by), buckets)})
+    out.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*parts).parquet(path)
+    return read_stored(df.sparkSession, path, out.schema).select(*out.columns)
+
+
+def read_range(table: DataFrame, range_by: str, least: int | None = None, below: int | None = None) -> DataFrame:
+    """Rows of a table of :func:`write_ranges` with ``least <= range_by < below``, from the folders that can hold them."""
+    value, lower, upper = F.col(range_by), F.col("range_from"), F.col("range_to")
+    if least is not None:
+        table = table.where((value >= least) & (upper.isNull() | (upper > least)))
+    if below is not None:
+        table = table.where((value < below) & (lower.isNull() | (lower < below)))
+    return table
+
+
 def month_range(ts: F.Column) -> F.Column:
     """Half-open monthly range label ``yyyy-MM`` of a timestamp: [first of month, first of next month)."""
     return F.date_format(F.date_trunc("month", ts), "yyyy-MM")
