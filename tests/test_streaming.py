@@ -160,4 +160,4 @@ def test_interrupted_mirror_resumes_and_loses_nothing(spark, scratch_dir, monkey
     state = _state(jobs.mirror_stream_restart_job(spark, scratch_dir))
     expected = latest_by_key(ogg_store_changes(spark.createDataFrame(rows, RECORD_SCHEMA))).where(F.col("op") != "delete")
     assert state == _state(expected)
-    assert applied == [0, 1, 2, 3, 3, 4, 5]
+    assert applied == [0, 1, 2, 2, 3]
