@@ -58,20 +58,20 @@ def _time_of(share: Column) -> Column:
     return F.least(F.lit(1.0), F.coalesce(F.try_divide(2 * area, start + F.sqrt(start * start + 2 * (end - start) * area)), F.lit(0.0)))
 
 
-def _nearest_fit(placed: DataFrame, key: list[str], ids: list[str], max_repeats: int) -> DataFrame:
-    """Adds or removes one copy of one document per source where that brings the source closer to its target."""
+def _nearest_fit(placed: DataFrame, key: list[str], max_repeats: int) -> DataFrame:
+    """Adds or removes one copy of one row per source where that brings the source closer to its target.
+
+    Rows are told apart by their ``number``, so that rows which repeat an id do not all change.
+    """
     gaps = placed.groupBy(*key).agg((F.max("target") - F.sum(F.col("size") * F.col("copies"))).alias("gap"))
     possible = F.when(F.col("gap") > 0, F.col("copies") < max_repeats).otherwise(F.col("copies") > 0)
     left = F.abs(F.abs("gap") - F.col("size"))
     best = (
         placed.join(gaps, key).where(possible & (left < F.abs("gap")))
-        .groupBy(*key).agg(F.min(F.struct(left.alias("left"), "order", *ids, F.signum("gap").cast("int").alias("step"))).alias("best"))
-        .select(*key, *[F.col(f"best.{c}").alias(f"best_{c}") for c in ("order", *ids, "step")])
+        .groupBy(*key).agg(F.min(F.struct(left.alias("left"), "order", "number", F.signum("gap").cast("int").alias("step"))).alias("best"))
+        .select(F.col("best.number").alias("number"), F.col("best.step").alias("step"))
     )
-    chosen = F.col("best_step").isNotNull()
-    for c in ("order", *ids):
-        chosen &= F.col(c).eqNullSafe(F.col(f"best_{c}"))
-    return placed.join(best, key, "left").withColumn("copies", F.col("copies") + F.when(chosen, F.col("best_step")).otherwise(0))
+    return placed.join(best, "number", "left").withColumn("copies", F.col("copies") + F.coalesce("step", F.lit(0))).drop("step")
 
 
 def mix_sources(docs: DataFrame, ids: list[str], schedule=cyclic_schedule, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -83,7 +83,7 @@ def mix_sources(docs: DataFrame, ids: list[str], schedule=cyclic_schedule, max_r
     reruns agree; an empty table gives an empty result.
     """
     rows = stored(
-        docs.select(*ids, F.coalesce("source", F.lit("")).alias("source_key"), F.col("source").isNull().alias("no_source"),
+        docs.select(*ids, F.monotonically_increasing_id().alias("number"), F.coalesce("source", F.lit("")).alias("source_key"), F.col("source").isNull().alias("no_source"),
                     word_count(F.col("text")).alias("size")),
         "sizes",
     )
@@ -91,11 +91,11 @@ def mix_sources(docs: DataFrame, ids: list[str], schedule=cyclic_schedule, max_r
     sizes = stored(rows.groupBy(*key).agg(F.sum("size").alias("source_size")), "source-sizes")
     targets = source_targets(sizes, schedule(sizes.select(*key)), max_repeats)
     ordered = rows.withColumn("order", shuffled_order(*map(F.col, ids))).withColumn("part", order_range(F.col("order")))
-    placed = running_start(ordered, key, "part", ["order", *ids, "size"], F.col("size"), "start").join(targets, key)
+    placed = running_start(ordered, key, "part", ["order", *ids, "size", "number"], F.col("size"), "start").join(targets, key)
     middle = F.col("start") + F.col("size") / 2
     copies = F.when(F.col("source_size") == 0, 1).otherwise(
         F.greatest(F.lit(0), F.least(F.lit(max_repeats), F.floor(F.try_divide(F.col("target") - middle, F.col("source_size"))) + 1)))
-    placed = _nearest_fit(stored(placed.withColumns({"middle": middle, "copies": copies.cast("int")}), "placed"), key, ids, max_repeats)
+    placed = _nearest_fit(stored(placed.withColumns({"middle": middle, "copies": copies.cast("int")}), "placed"), key, max_repeats)
     share = lambda i: F.coalesce(F.try_divide(i * F.col("source_size") + F.col("middle"), F.col("target")), F.lit(0.0))
     times = F.transform(F.sequence(F.lit(0), F.col("copies") - 1), lambda i: _time_of(share(i)))
     return (
@@ -105,15 +105,16 @@ def mix_sources(docs: DataFrame, ids: list[str], schedule=cyclic_schedule, max_r
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The training stream: every taken copy of every document, with its columns, sorted by training position.
+    """The training stream: every taken copy of every document, with its columns and its ``training_position`` (0 to 1).
 
+    Sorting by position restores the order of training, however the rows are stored.
     ``docs`` must be a stored table, whose row numbers do not change.
     """
     row, at = free_name(docs, "row_no"), free_name(docs, "training_position")
     numbered = docs.withColumn(row, F.monotonically_increasing_id())
     taken = mix_sources(numbered.select(F.col(row).alias("row"), "source", "text"), ["row"]).select(
         F.col("row").alias(row), F.explode("positions").alias(at))
-    return numbered.join(taken, row).orderBy(at, row).drop(row, at)
+    return numbered.join(taken, row).orderBy(at, row).drop(row)
 
 
 def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ TOXIC_FROM = 0.7
 LEAST_DOCUMENTS = 5
 LEAST_PRECISION = 0.9
 KNOWN_TOKENS = 500_000
+KNOWN_SPELLINGS = 100_000
 
 # Letters that a sign may stand for.
 READINGS = {
@@ -64,6 +66,8 @@ class CharacterModel:
         self.counts, self.totals = dict(counts), dict(totals)
         self.rest = 1 / (1 + sum(len(gram) == 1 for gram in counts))
         self.known: dict[str, float] = {}
+        # Restored words, kept as long as a worker holds the model, so that no task works out a spelling again.
+        self.restored: dict[str, tuple[str, ...]] = {}
 
     def __call__(self, gram: str) -> float:
         cost = self.known.get(gram)
@@ -180,7 +184,18 @@ class Reader:
         word = token.strip(_EDGE)
         # A sign at the edge is a letter of the word ("!diot") or stands beside it ("idiot!").
         forms = {word, word.lstrip(_SIGNS), word.rstrip(_SIGNS), word.strip(_SIGNS)}
-        return tuple({w for form in forms for w in (form.strip(_SIGNS), *self._restored(form)) if len(w) > 2})
+        return tuple({w for form in forms for w in (form.strip(_SIGNS), *self._words(form)) if len(w) > 2})
+
+    def _words(self, form: str) -> tuple[str, ...]:
+        known = self.costs.restored
+        words = known.get(form)
+        if words is None:
+            words = tuple(self._restored(form))
+            if words:
+                if len(known) > KNOWN_SPELLINGS:
+                    known.clear()
+                known[form] = words
+        return words
 
     def _restored(self, word: str) -> Iterator[str]:
         if word.isalpha() and len(_run.findall(word)) == 1:
@@ -198,16 +213,15 @@ def beginnings(word: str) -> list[str]:
     return [*(word[:k] for k in range(3, min(len(word), 8) + 1)), word + " "]
 
 
-def toxic_beginnings(docs: DataFrame, labels: DataFrame, costs: CharacterModel) -> tuple[dict[str, float], float]:
+def toxic_beginnings(docs: DataFrame, labels: DataFrame, shared: Broadcast) -> tuple[dict[str, float], float]:
     """Word beginnings with the share of toxic documents among those that have them, and the share without any.
 
-    Learns from about ``TRAIN_DOCUMENTS`` labelled documents at most, chosen by a hash of their id. Each beginning in turn
+    ``shared`` holds the character model. Learns from about ``TRAIN_DOCUMENTS`` labelled documents at most, chosen by a hash of their id. Each beginning in turn
     is the one that explains most toxic documents not yet explained, so chance words of toxic documents are left out.
     """
     labelled = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = min(1.0, TRAIN_DOCUMENTS / max(1, labelled.count()))
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    shared = docs.sparkSession.sparkContext.broadcast(costs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = Reader(shared.value)
@@ -252,13 +266,12 @@ def toxicity_score(docs: DataFrame, labels: DataFrame) -> Column:
 
     NULL and empty texts, and texts without any toxic word, get the share of toxic documents among such texts.
     """
-    costs = character_model(docs)
-    shared = docs.sparkSession.sparkContext.broadcast((costs, *toxic_beginnings(docs, labels, costs)))
+    shared = docs.sparkSession.sparkContext.broadcast(character_model(docs))
+    found, least = toxic_beginnings(docs, labels, shared)
     state: dict = {}
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        costs, found, least = shared.value
-        read = state.setdefault("reader", Reader(costs))
+        read = state.setdefault("reader", Reader(shared.value))
         evidence = state.setdefault("evidence", {})
         for texts in batches:
             scores = []

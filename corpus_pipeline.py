@@ -34,14 +34,15 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in training order, each as often as the target weight of its source asks for."""
+    """Documents with their places in training, each as often as the target weight of its source asks for."""
     return mixed_documents(docs)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, with checksums of the ids and of the text that they decode to."""
-    tokens = encode_documents(docs, ["doc_id"], vocabulary_file(WORD_VOCABULARY))
-    return encoding_digests(tokens, ["doc_id", F.col("tokens")])
+    """Token ids of every document and its place in training, with checksums of the ids and of the text that they decode to."""
+    ids = [c for c in ("doc_id", "training_position") if c in docs.columns]
+    tokens = encode_documents(docs, ids, vocabulary_file(WORD_VOCABULARY))
+    return encoding_digests(tokens, [*ids, F.col("tokens")])
 
 
 STAGES = [

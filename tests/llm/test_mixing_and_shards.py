@@ -19,10 +19,20 @@ def test_sources_come_near_their_targets(docs, nothing):
     assert abs(sum(target.values()) - sum(size.values())) < 1e-6 * sum(size.values())
     assert all(abs(taken[s] - target[s]) <= max(r.size for r in rows) / 2 for s in target)
     assert sorted(rows) == sorted(mix_sources(docs, ["doc_id"]).collect())
-    assert mixed_documents(docs).columns == docs.columns
+    assert mixed_documents(docs).columns == [*docs.columns, "training_position"]
     assert mix_sources(nothing, ["doc_id"]).count() == 0
 
 
+def test_a_repeated_id_changes_one_row_only(spark):
+    """Made-up rows that share ids, so that one more copy of a document must not become one of each of its rows."""
+    rows = [(n % 4, "x" * 3 + " y" * (n * 5 % 17), "ab"[n % 2]) for n in range(40)]
+    found = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), ["doc_id"]).collect()
+    for target in {r.target for r in found}:
+        taken = [r.size * len(r.positions) for r in found if r.target == target]
+        assert abs(sum(taken) - target) <= 9
+    assert all(len(r.positions) <= MAX_REPEATS for r in found)
+
+
 def test_shards_have_near_equal_bytes_and_gapless_slots(docs, texts, nothing):
     rows, size, slots = shard_documents(docs, ["doc_id"], shards=4).collect(), defaultdict(int), defaultdict(list)
     for r in rows:
