@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cargolake import schemas
 from cargolake.plans.mirror import build_mirror, latest_by_key, ogg_store_changes
-from cargolake.sources.topics import LINE_SCHEMA, RECORD_SCHEMA, read_change_stream, read_line_stream
+from cargolake.sources.topics import LINE_SCHEMA, RECORD_SCHEMA, read_line_stream
 from cargolake.streaming import jobs, mirror
 from cargolake.streaming.jobs import document_columns
 from cargolake.streaming.mirror import KeyedTables, TableSink
