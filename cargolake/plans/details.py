@@ -38,6 +38,18 @@ def _day(col: str, pattern: str) -> F.Column:
     return F.date_format(F.col(col), pattern)
 
 
+def bill_outlets(t: Tables) -> DataFrame:
+    """Outlet and delivery company of every bill number (``pw_bill``), through the latest parcel record and company link."""
+    company = t.table("tbl_company").select("id", "company_name")
+    dot_company = lookup(
+        greatest_per_key(t.table("tbl_company_dot_map").select("id", "dot_id", "company_id"), "dot_id"),
+        company, "company_id", "id", {"company_name": "company_name"},
+    )
+    dots = lookup(t.table("tbl_dot").select("id", "dot_name"), dot_company, "id", "dot_id", {"company_name": "company_name"})
+    pkg = greatest_per_key(t.table("tbl_pkg").select("id", "pw_bill", "pw_dot_id"), "pw_bill")
+    return lookup(pkg, dots, "pw_dot_id", "id", {"dot_id": "id", "dot_name": "dot_name", "company_name": "company_name"})
+
+
 EXPRESS_BILL_DETAIL_COLUMNS = [
     "id", "express_number", "cid", "cname", "caddress", "eid", "ename", "dot_id", "dot_name", "company_name",
     "order_channel_id", "order_channel_name", "order_dt", "order_terminal_type", "order_terminal_type_name",
@@ -60,18 +72,10 @@ def express_bill_detail(t: Tables, bills: DataFrame | None = None) -> DataFrame:
     address = linked_dimension(t.table("tbl_consumer_address_map"), t.table("tbl_address"), "consumer_id", "address_id", "id",
                                {"caddress": "detail_addr"})
     parties = customer.join(address.withColumnRenamed("consumer_id", "party"), "party", "full")
-    company = t.table("tbl_company").select("id", "company_name")
-    dot_company = lookup(
-        greatest_per_key(t.table("tbl_company_dot_map").select("id", "dot_id", "company_id"), "dot_id"),
-        company, "company_id", "id", {"company_name": "company_name"},
-    )
-    dots = lookup(t.table("tbl_dot").select("id", "dot_name"), dot_company, "id", "dot_id", {"company_name": "company_name"})
-    pkg = greatest_per_key(t.table("tbl_pkg").select("id", "pw_bill", "pw_dot_id"), "pw_bill")
-    pkg_dot = lookup(pkg, dots, "pw_dot_id", "id", {"dot_id": "id", "dot_name": "dot_name", "company_name": "company_name"})
 
     df = bills.withColumnRenamed("type", "_bill_type")
     df = lookup(df, parties, "cid", "party", {"cname": "cname", "type": "type", "caddress": "caddress"})
-    df = lookup(df, pkg_dot, "express_number", "pw_bill", {"dot_id": "dot_id", "dot_name": "dot_name", "company_name": "company_name"})
+    df = lookup(df, bill_outlets(t), "express_number", "pw_bill", {"dot_id": "dot_id", "dot_name": "dot_name", "company_name": "company_name"})
     df = lookup(df, t.table("tbl_courier").select("id", "name"), "eid", "id", {"ename": "name"})
     df = decode_code(df, code_slice(codes, schemas.CODE_ORDER_CHANNEL), "order_channel_id", "order_channel_name", broadcast=False)
     df = df.withColumnRenamed("order_terminal_type", "_terminal")

@@ -98,3 +98,43 @@ def waybill_journeys(t: Tables) -> DataFrame:
 def waybill_journey_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The journey of every current waybill."""
     return waybill_journeys(mirror_for(spark, source_dir, "tbl_waybill", "tbl_transport_record", "tbl_express_bill"))
+
+
+def vehicle_utilization(t: Tables) -> DataFrame:
+    """Per vehicle and month: drives, time on the road, its share of the month, and time booked on two or more drives.
+
+    Every drive is cut at month ends. Within a month a running sum over starts and ends tells how many drives are under
+    way, after those that share a second have been added up.
+    """
+    start, end = F.col("start_vehicle_dt"), F.coalesce("actual_arrivals_dt", "predict_arrivals_dt")
+    vehicles = t.table("tbl_transport_tool").select(F.col("id").alias("transport_tool_id"), "license_plate")
+    drives = t.table("tbl_transport_record").select("transport_tool_id", start.alias("start"), end.alias("end")).where(F.col("start") < F.col("end"))
+    drives = drives.join(vehicles, "transport_tool_id", "left_semi")
+    first, last = F.trunc("start", "month"), F.trunc(F.timestamp_add("SECOND", F.lit(-1), F.col("end")), "month")
+    month_step = F.expr("interval 1 month")
+
+    seconds = F.dayofmonth(F.last_day("month")).cast("bigint") * 86_400
+    within = lambda time: elapsed_ms(F.col("month").cast("timestamp_ntz"), F.col(time)) / 1000
+    parts = drives.select("transport_tool_id", "start", "end", F.explode(F.sequence(first, last, month_step)).alias("month"))
+    edges = parts.select("transport_tool_id", "month", F.explode(F.array(
+        F.struct(F.greatest(within("start"), F.lit(0)).cast("bigint").alias("at"), F.lit(1).alias("step")),
+        F.struct(F.least(within("end"), seconds).cast("bigint").alias("at"), F.lit(-1).alias("step")))).alias("edge"))
+    moments = edges.groupBy("transport_tool_id", "month", F.col("edge.at").alias("at")).agg(
+        F.sum("edge.step").alias("step"), F.count_if(F.col("edge.step") == 1).alias("started"))
+    in_order = Window.partitionBy("transport_tool_id", "month").orderBy("at")
+    spans = moments.select("transport_tool_id", "month", "started", F.sum("step").over(in_order).alias("under_way"),
+                           (F.lead("at").over(in_order) - F.col("at")).alias("seconds"))
+    used = spans.groupBy("transport_tool_id", "month").agg(
+        F.sum("started").alias("drives"), F.sum(F.when(F.col("under_way") >= 1, F.col("seconds"))).alias("road_seconds"),
+        F.sum(F.when(F.col("under_way") >= 2, F.col("seconds"))).alias("double_booked_seconds"))
+
+    months = drives.agg(F.sequence(F.min(first), F.max(last), month_step)).scalar()
+    none = lambda c: F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c)
+    return vehicles.withColumn("month", F.explode(months)).join(used, ["transport_tool_id", "month"], "left").select(
+        "transport_tool_id", F.date_format("month", "yyyy-MM").alias("month"), "license_plate", none("drives"), none("road_seconds"),
+        none("double_booked_seconds"), (F.coalesce("road_seconds", F.lit(0)) / seconds).alias("utilization"))
+
+
+def vehicle_utilization_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly utilization of all current vehicles."""
+    return vehicle_utilization(mirror_for(spark, source_dir, "tbl_transport_tool", "tbl_transport_record"))

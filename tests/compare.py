@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("ogg_messages", "ogg_base_load", "canal_messages", "csv_lines", "order_lines", "text_lines")
+TABLES = ("ogg_messages", "ogg_base_load", "canal_messages", "csv_lines", "order_lines", "order_patches", "order_deletes", "text_lines")
 
 
 def data_dir(scale: str) -> str:
@@ -36,6 +36,8 @@ def _norm(v):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     return v
