@@ -12,6 +12,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -48,6 +49,7 @@ _spaced = re.compile(r"(?<!\S)\S(?:[ ._-]\S){3,}(?!\S)")
 _disguised = re.compile(r"[^\W\d_][\d@$!|+€*._-]+[^\W\d_]|^[\d@$!|+€*]+[^\W\d_]|[^\W\d_][\d@$!|+€*]+$|([^\W\d_])\1")
 _doubled = re.compile(r"(\S)[ ._-]?\1")
 _run = re.compile(r"([^\W\d_])\1+")
+_long_run = re.compile(r"(.)\1{3,}")
 
 
 class CharacterModel:
@@ -129,12 +131,18 @@ def restore(unit: str, costs: CharacterModel, run: float = RUN, gap: float = GAP
     # For each last three letters, the best path: its last letter and the path before it, so that each step costs the
     # same however long the unit is.
     paths: dict = {"   ": (0.0, None)}
+    known = costs.known
     previous, length = "", 0
     for char in unit:
         if char not in SEPARATORS:
             previous, length = char, length + 1 if char == previous else 1
             if length > 3:
                 continue
+            if length == 1 and len(paths) == 1 and char.isalpha():
+                # With one path and one reading there is no choice to weigh.
+                (before, (cost, path)), = paths.items()
+                paths = {before[1:] + char: (cost, (path, char))}
+                continue
         options = [(char, 0.0 if char.isalpha() else ITSELF)]
         options += [(letter, SIGN) for letter in READINGS.get(char, "")]
         if char in SEPARATORS:
@@ -146,13 +154,19 @@ def restore(unit: str, costs: CharacterModel, run: float = RUN, gap: float = GAP
             for letter, own in options:
                 total, state = cost + own, before
                 if letter:
-                    total += costs(before + letter)
-                    state = before[1:] + letter
-                if state not in following or total < following[state][0]:
+                    gram = before + letter
+                    total += known.get(gram) or costs(gram)
+                    state = gram[1:]
+                best = following.get(state)
+                if best is None or total < best[0]:
                     following[state] = total, (path, letter) if letter else path
         paths = following
-    end = lambda state: paths[state][0] + costs(state + " ")
-    path, letters = paths[min(paths, key=lambda state: (end(state), state))][1], []
+    if len(paths) > 1:
+        end = lambda state: paths[state][0] + costs(state + " ")
+        path = paths[min(paths, key=lambda state: (end(state), state))][1]
+    else:
+        (_, path), = paths.values()
+    letters = []
     while path:
         path, letter = path
         letters.append(letter)
@@ -167,21 +181,29 @@ class Reader:
         self.known: dict[str, tuple[str, ...]] = {}
 
     def __call__(self, text: str) -> set[str]:
-        text = text.lower()
-        tokens = set(text.split())
-        tokens.update(m[0] for m in _spaced.finditer(text))
         if len(self.known) > KNOWN_TOKENS:
             self.known.clear()
         words: set[str] = set()
-        for token in tokens:
+        for token in self.tokens(text):
             read = self.known.get(token)
             if read is None:
-                read = self.known[token] = self._read(token)
+                read = self.known[token] = self.read(token)
             words.update(read)
         return words
 
-    def _read(self, token: str) -> tuple[str, ...]:
+    @staticmethod
+    def tokens(text: str) -> set[str]:
+        """The distinct tokens of a text in lower case, and its rows of spaced letters."""
+        text = text.lower()
+        tokens = set(text.split())
+        tokens.update(m[0] for m in _spaced.finditer(text))
+        return tokens
+
+    def read(self, token: str) -> tuple[str, ...]:
+        """The words that a token may stand for."""
         word = token.strip(_EDGE)
+        if word.isalpha():
+            return tuple({w for w in (word, *self._words(word)) if len(w) > 2})
         # A sign at the edge is a letter of the word ("!diot") or stands beside it ("idiot!").
         forms = {word, word.lstrip(_SIGNS), word.rstrip(_SIGNS), word.strip(_SIGNS)}
         return tuple({w for form in forms for w in (form.strip(_SIGNS), *self._words(form)) if len(w) > 2})
@@ -198,9 +220,13 @@ class Reader:
         return words
 
     def _restored(self, word: str) -> Iterator[str]:
-        if word.isalpha() and len(_run.findall(word)) == 1:
-            # With one run of letters there is nothing to search for: both shorter spellings are read.
-            yield from (_run.sub(r"\1", word), _run.sub(r"\1\1", word))
+        if word.isalpha():
+            runs = len(_run.findall(word))
+            if runs == 1:
+                # With one run of letters there is nothing to search for: both shorter spellings are read.
+                yield from (_run.sub(r"\1", word), _run.sub(r"\1\1", word))
+            elif runs:
+                yield from (restore(word, self.costs), _long_run.sub(r"\1\1\1", word))
         elif " " in word or _disguised.search(word):
             # A doubled letter may be part of the word, and a row of letters may be one word or a sentence.
             for run in (RUN, np.inf) if _doubled.search(word) else (RUN,):
@@ -213,6 +239,32 @@ def beginnings(word: str) -> list[str]:
     return [*(word[:k] for k in range(3, min(len(word), 8) + 1)), word + " "]
 
 
+class Judge:
+    """Finds the toxic word beginnings of texts, and remembers which tokens hold none."""
+
+    def __init__(self, costs: CharacterModel, toxic: frozenset[str]):
+        self.reader, self.toxic = Reader(costs), toxic
+        self.clean: set[str] = set()
+
+    def __call__(self, text: str) -> set[str]:
+        if len(self.clean) > KNOWN_TOKENS:
+            self.clean.clear()
+        hits: set[str] = set()
+        for token in self.reader.tokens(text) - self.clean:
+            own = {piece for word in self.reader.read(token) for piece in beginnings(word)} & self.toxic
+            if own:
+                hits |= own
+            else:
+                self.clean.add(token)
+        return hits
+
+
+@lru_cache(maxsize=1)
+def judge(costs: CharacterModel, toxic: frozenset[str]) -> Judge:
+    """A judge that lives as long as the Python worker, so that no task reads a token again."""
+    return Judge(costs, toxic)
+
+
 def toxic_beginnings(docs: DataFrame, labels: DataFrame, shared: Broadcast) -> tuple[dict[str, float], float]:
     """Word beginnings with the share of toxic documents among those that have them, and the share without any.
 
@@ -268,27 +320,11 @@ def toxicity_score(docs: DataFrame, labels: DataFrame) -> Column:
     """
     shared = docs.sparkSession.sparkContext.broadcast(character_model(docs))
     found, least = toxic_beginnings(docs, labels, shared)
-    state: dict = {}
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        read = state.setdefault("reader", Reader(shared.value))
-        evidence = state.setdefault("evidence", {})
+        find = judge(shared.value, frozenset(found))
         for texts in batches:
-            scores = []
-            for text in texts:
-                clean = 1 - least
-                hits: set[str] = set()
-                for word in read(text or ""):
-                    own = evidence.get(word)
-                    if own is None:
-                        if len(evidence) > KNOWN_TOKENS:
-                            evidence.clear()
-                        own = evidence[word] = tuple(p for p in beginnings(word) if p in found)
-                    hits.update(own)
-                for piece in hits:
-                    clean *= 1 - found[piece]
-                scores.append(1 - clean)
-            yield pd.Series(scores, dtype=float)
+            yield pd.Series([1 - (1 - least) * math.prod(1 - found[p] for p in sorted(find(t or ""))) for t in texts], dtype=float)
 
     return F.pandas_udf(score, "double")(F.col("text"))
 
