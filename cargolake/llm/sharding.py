@@ -1,22 +1,25 @@
 """Sharding by vector bin packing: bytes, tokens and rows are balanced jointly.
 
 Equal texts form a group that stays together. Each group goes to the bin where the dot product of its size vector
-with the bin's residual capacity is highest, large groups first. One task packs a bounded number of groups; when
-there are more, every task packs its share into parcels and the parcels are packed in turn.
+with the bin's residual capacity is highest, large groups first. Groups too small to matter alone are first put into a
+fixed number of parcels, so that the packing itself is small however many documents there are.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargolake.llm.tables import order_range, read_table, running_start, shuffled_order, stored, word_count
 
 SHARDS = 16
-PACK_ITEMS = 50_000
-PARCELS = 512
+SINGLES = 1000
+PARCELS = 8192
 PIECES = 64
 JOINT_SHARE = 0.8
 MEASURES = ["bytes", "tokens", "rows"]
@@ -41,37 +44,27 @@ def pack(sizes: np.ndarray, bins: int) -> np.ndarray:
     return chosen
 
 
-def _pack_items(items: DataFrame, bins: int, chunks: int) -> DataFrame:
-    """Items packed ``chunks`` times independently, each chunk into ``bins`` bins of its own."""
+def parcel(item: Column) -> Column:
+    """Parcel of a small item by hash. Parcels differ in size, so that the smallest, packed last, even out the shards."""
+    place = F.pmod(F.xxhash64(item), F.lit(2**52)) / F.lit(2.0**52)
+    return F.concat(F.lit("parcel "), F.floor(F.sqrt(place) * PARCELS).cast("string"))
 
-    def pack_chunk(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("item", ignore_index=True)
-        chosen = pack(rows[MEASURES].to_numpy(dtype=float), bins)
-        return pd.DataFrame({"item": rows["item"], "bin": rows["chunk"] * bins + chosen})
 
-    return (
-        items.withColumn("chunk", F.pmod(F.xxhash64("item"), F.lit(chunks)))
-        .groupBy("chunk").applyInPandas(pack_chunk, "item string, bin long")
-    )
+def pack_items(items: DataFrame, shards: int) -> DataFrame:
+    """``name, shard`` for items with the columns ``item`` (string) and bytes, tokens, rows; small ones go by :func:`parcel`.
 
+    An item is packed on its own if it holds more than one part in ``shards * SINGLES`` of any measure, which at most
+    ``3 * shards * SINGLES`` items can do. So one task packs the same bounded number of rows at every size of the table.
+    """
 
-def pack_groups(items: DataFrame, shards: int, pack_items: int = PACK_ITEMS, parcels: int = PARCELS) -> DataFrame:
-    """``item, shard`` for items with the columns ``item`` (string) and bytes, tokens, rows.
+    def place(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("name", ignore_index=True)
+        return pd.DataFrame({"name": rows["name"], "shard": pack(rows[MEASURES].to_numpy(dtype=float), shards)})
 
-    Each level divides the number of items by ``pack_items / parcels``, so any number of items takes few levels
-    and no task ever holds more than about ``pack_items`` of them.
-    """
-    levels = []
-    while (n := items.count()) > pack_items:
-        placed = stored(_pack_items(items, parcels, -(-n // pack_items)), "parcels")
-        levels.append(placed)
-        items = stored(
-            items.join(placed, "item").groupBy(F.col("bin").cast("string").alias("item"))
-            .agg(*[F.sum(m).alias(m) for m in MEASURES]), "parcel-sizes")
-    found = _pack_items(items, shards, 1).select("item", F.col("bin").cast("int").alias("shard"))
-    for placed in reversed(levels):
-        found = placed.join(found.withColumnRenamed("item", "parcel"), F.col("bin").cast("string") == F.col("parcel")).select(placed["item"], "shard")
-    return found
+    totals = items.agg(*[F.sum(m).alias(m) for m in MEASURES]).first()
+    single = reduce(or_, [F.col(m) > (totals[m] or 0) // (shards * SINGLES) for m in MEASURES])
+    named = items.withColumn("name", F.when(single, F.col("item")).otherwise(parcel(F.col("item"))))
+    return named.groupBy("name").agg(*[F.sum(m).alias(m) for m in MEASURES]).groupBy().applyInPandas(place, "name string, shard int")
 
 
 def shard_documents(docs: DataFrame, ids: list[str], shards: int = SHARDS) -> DataFrame:
@@ -95,12 +88,14 @@ def shard_documents(docs: DataFrame, ids: list[str], shards: int = SHARDS) -> Da
     large = groups.where(F.col("bytes") * shards > total).select("text_key")  # fewer than ``shards`` rows
     whole = groups.join(F.broadcast(large), "text_key", "left_anti").select(F.col("text_key").alias("item"), *MEASURES)
     cut = salted.join(F.broadcast(large), "text_key").select(F.concat_ws("/", "text_key", "salt").alias("item"), *MEASURES)
-    placed = stored(pack_groups(stored(whole.unionByName(cut), "items"), shards), "placed")
+    placed = F.broadcast(stored(pack_items(stored(whole.unionByName(cut), "items"), shards), "placed"))  # bounded, see pack_items
     item = F.when(F.col("large_key").isNull(), F.col("text_key")).otherwise(F.concat_ws("/", "text_key", "salt"))
     sharded = (
         rows.join(F.broadcast(large.withColumnRenamed("text_key", "large_key")), F.col("text_key") == F.col("large_key"), "left")
-        .withColumn("item", item).join(placed, "item")
-        .select(*ids, "size", "text_crc32", "shard", "order", order_range(F.col("order")).alias("part"))
+        .withColumn("item", item)
+        .join(placed.select(F.col("name").alias("item"), F.col("shard").alias("own_shard")), "item", "left")
+        .withColumn("name", parcel(F.col("item"))).join(placed, "name", "left")
+        .select(*ids, "size", "text_crc32", F.coalesce("own_shard", "shard").alias("shard"), "order", order_range(F.col("order")).alias("part"))
     )
     return running_start(stored(sharded, "sharded"), ["shard"], "part", ["order", *ids, "text_crc32"], F.lit(1), "slot").drop("order", "part")
 

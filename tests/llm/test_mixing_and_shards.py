@@ -2,7 +2,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from cargolake.llm.sharding import shard_documents
+from cargolake.llm.sharding import pack_items, shard_documents
 from cargolake.llm.source_mixing import MAX_REPEATS, mix_sources, mixed_documents
 
 
@@ -42,3 +42,12 @@ def test_shards_have_near_equal_bytes_and_gapless_slots(docs, texts, nothing):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert max(size.values()) <= sum(size.values()) / 4 + max(r.size for r in rows)
     assert shard_documents(nothing, ["doc_id"]).count() == 0
+
+
+def test_many_small_items_even_out_and_large_ones_are_packed_alone(spark):
+    """Made-up items: far more small ones than there are parcels, and a few that hold much."""
+    sizes = [(f"i{n}", 20_000 if n < 9 else n % 50 + 1, n % 7 + 1, 1) for n in range(30_000)]
+    items = spark.createDataFrame(sizes, "item string, bytes long, tokens long, rows long")
+    placed = {r.name: r.shard for r in pack_items(items, 4).collect()}
+    assert {f"i{n}" for n in range(9)} == {name for name in placed if name.startswith("i")}
+    assert len(placed) <= 8192 + 9 and set(placed.values()) == {0, 1, 2, 3}
