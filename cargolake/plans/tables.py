@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargolake.functions.casting import to_datetime
 from cargolake.functions.dates import with_elapsed
 from cargolake.operators import relational
+from cargolake.operators.state import current_state
 from cargolake.plans.ingest import typed_change_rows_job
 from cargolake.plans.mirror import mirror_for
 from cargolake.session import new_run_dir
@@ -120,18 +122,30 @@ def distance_range_layout_job(spark: SparkSession, source_dir: str, bounds: list
 
 
 def ensure_and_drop_table_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Creates a keyed express bill table from the typed change rows' schema, then drops it; returns that schema."""
-    changes = typed_change_rows_job(spark, source_dir).drop("kafka_partition", "kafka_offset", "seq")
+    """Creates a keyed express bill table from the typed change rows' schema, fills it, then drops it; returns that schema.
+
+    The table takes the latest row of every current bill and must refuse a row without a key.
+    """
+    changes = typed_change_rows_job(spark, source_dir)
+    rows = changes.drop("kafka_partition", "kafka_offset", "seq")
     path = new_run_dir(spark, "ensure_and_drop") + "/tbl_express_bill"
-    schema = layout.ensure_table(spark, changes, path, keys=["id"], drop=("op",))
-    again = layout.ensure_table(spark, changes, path, keys=["id"], drop=("op",))
+    schema = layout.ensure_table(spark, rows, path, keys=["id"], drop=("op",))
+    again = layout.ensure_table(spark, rows, path, keys=["id"], drop=("op",))
     if again != schema or spark.read.schema(schema).parquet(path).columns != schema.names:
         raise RuntimeError(f"table at {path} does not have the schema it was created with")
+    held = layout.write_keyed_table(current_state(changes, ["id"]).select(*schema.names), path, mode="append").count()
+    without_key = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+    try:
+        layout.write_keyed_table(without_key, path, mode="append")
+    except PySparkException as refused:
+        if "NULL key id" not in str(refused):
+            raise
+    if spark.read.schema(schema).parquet(path).count() != held:
+        raise RuntimeError(f"table at {path} took a row without a key")
     layout.drop_table(spark, path)
     # Files read back as nullable, so the declared schema of the created table is reported.
-    rows = [(i + 1, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(schema.fields)]
-    return spark.createDataFrame(rows, "ordinal int, column_name string, data_type string, nullable boolean")
-
+    described = [(i + 1, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(schema.fields)]
+    return spark.createDataFrame(described, "ordinal int, column_name string, data_type string, nullable boolean")
 
 
 def calendar_days_job(spark: SparkSession, source_dir: str) -> DataFrame:
