@@ -13,6 +13,7 @@ so a detail job reads only the tables it joins.
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 from collections.abc import Collection
 
@@ -167,7 +168,7 @@ def run_concurrently(job, items, threads: int = 8) -> None:
 
 def build_mirror(
     spark: SparkSession, source_dir: str, target: str, write_rejects: bool = True, typed: bool = True,
-    tables: Collection[str] | None = None,
+    tables: Collection[str] | None = None, before: dt.datetime | None = None,
 ) -> MirrorStore:
     """Rebuilds every mirror table from retained topics in one batch run.
 
@@ -175,11 +176,14 @@ def build_mirror(
     result is written once, partitioned by table. With ``typed``, each table's
     live rows are then also written as a typed, column-pruned table. Unparsable
     records go to ``<target>/_rejects`` in a pass of their own, so the decoded history is never held.
-    ``tables`` restricts the store to these tables.
+    ``tables`` restricts the store to these tables, and ``before`` (UTC) to changes made before that time.
     """
     ogg, canal = source_envelopes(spark, source_dir, tables)
     if write_rejects:
         decode.rejects(ogg).unionByName(decode.rejects(canal)).write.mode("overwrite").parquet(f"{target}/_rejects")
+    if before is not None:
+        ogg = ogg.where(F.col("_env.op_ts").try_cast("timestamp_ntz") < F.lit(str(before)).cast("timestamp_ntz"))
+        canal = canal.where(F.col("_env.es").try_cast("bigint") < int(before.replace(tzinfo=dt.timezone.utc).timestamp() * 1000))
     write_store(latest_by_key(changes_from_envelopes(ogg, canal)), f"{target}/store")
     store = MirrorStore(spark, f"{target}/store")
     if not typed:

@@ -113,9 +113,11 @@ def replace_table(df: DataFrame, path: str, partition_by: str | None = None, dyn
 
 
 def upsert_partitioned(rows: DataFrame, path: str, schema: T.StructType, key: str = "id",
-                       partition_by: str = "day") -> None:
+                       partition_by: str = "day", removed: DataFrame | None = None) -> None:
     """Upserts rows by key into a table partitioned by ``partition_by``, rewriting only touched partitions.
 
+    Rows whose keys are in ``removed`` are deleted.
+
     Touched partitions are those of the new rows and those where the stored rows
     of the same keys live (a row whose partition value changed moves). They are
     replaced with dynamic partition overwrite; a touched partition left without
@@ -125,9 +127,10 @@ def upsert_partitioned(rows: DataFrame, path: str, schema: T.StructType, key: st
     spark = rows.sparkSession
     stored = spark.read.schema(schema).parquet(path)
     part = F.col(partition_by)
-    moved_from = stored.join(rows.select(key), key, "left_semi").select(partition_by)
+    keys = rows.select(key) if removed is None else rows.select(key).union(removed.select(key))
+    moved_from = stored.join(keys, key, "left_semi").select(partition_by)
     touched = rows.select(partition_by).union(moved_from).distinct().select(part.alias("_part"))
-    kept = stored.join(touched, part.eqNullSafe(F.col("_part")), "left_semi").join(rows.select(key), key, "left_anti")
+    kept = stored.join(touched, part.eqNullSafe(F.col("_part")), "left_semi").join(keys, key, "left_anti")
     content = kept.unionByName(rows.select(*schema.names))
     present = content.select(part.alias("_part")).distinct()
     emptied = [r._part for r in touched.join(present, "_part", "left_anti").collect()]
