@@ -16,6 +16,7 @@ from cargolake.llm.tables import free_name, order_range, read_table, running_sta
 MAX_REPEATS = 3
 CYCLE_WEIGHTS = (5.0, 2.0, 1.0)
 TILT = 0.5
+SPREAD = 64
 
 
 def cyclic_schedule(sources: DataFrame, weights: tuple[float, ...] = CYCLE_WEIGHTS, tilt: float = TILT) -> DataFrame:
@@ -58,6 +59,15 @@ def _time_of(share: Column) -> Column:
     return F.least(F.lit(1.0), F.coalesce(F.try_divide(2 * area, start + F.sqrt(start * start + 2 * (end - start) * area)), F.lit(0.0)))
 
 
+def _with_source(rows: DataFrame, sources: DataFrame, key: list[str]) -> DataFrame:
+    """``rows`` with what ``sources`` tells of their source in one row each, joined by ``SPREAD`` parts of every source.
+
+    So a source that holds much of the table is no single join key.
+    """
+    parts = sources.withColumn("spread", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return rows.withColumn("spread", F.pmod("number", F.lit(SPREAD)).cast("int")).join(parts, [*key, "spread"]).drop("spread")
+
+
 def _nearest_fit(placed: DataFrame, key: list[str], max_repeats: int) -> DataFrame:
     """Adds or removes one copy of one row per source where that brings the source closer to its target.
 
@@ -67,7 +77,7 @@ def _nearest_fit(placed: DataFrame, key: list[str], max_repeats: int) -> DataFra
     possible = F.when(F.col("gap") > 0, F.col("copies") < max_repeats).otherwise(F.col("copies") > 0)
     left = F.abs(F.abs("gap") - F.col("size"))
     best = (
-        placed.join(gaps, key).where(possible & (left < F.abs("gap")))
+        _with_source(placed, gaps, key).where(possible & (left < F.abs("gap")))
         .groupBy(*key).agg(F.min(F.struct(left.alias("left"), "order", "number", F.signum("gap").cast("int").alias("step"))).alias("best"))
         .select(F.col("best.number").alias("number"), F.col("best.step").alias("step"))
     )
@@ -91,7 +101,8 @@ def mix_sources(docs: DataFrame, ids: list[str], schedule=cyclic_schedule, max_r
     sizes = stored(rows.groupBy(*key).agg(F.sum("size").alias("source_size")), "source-sizes")
     targets = source_targets(sizes, schedule(sizes.select(*key)), max_repeats)
     ordered = rows.withColumn("order", shuffled_order(*map(F.col, ids))).withColumn("part", order_range(F.col("order")))
-    placed = running_start(ordered, key, "part", ["order", *ids, "size", "number"], F.col("size"), "start").join(targets, key)
+    started = running_start(ordered, key, "part", ["order", *ids, "size", "number"], F.col("size"), "start")
+    placed = _with_source(started, targets, key)
     middle = F.col("start") + F.col("size") / 2
     copies = F.when(F.col("source_size") == 0, 1).otherwise(
         F.greatest(F.lit(0), F.least(F.lit(max_repeats), F.floor(F.try_divide(F.col("target") - middle, F.col("source_size"))) + 1)))
