@@ -53,6 +53,12 @@ def test_a_dropped_change_is_found_whatever_the_order(spark):
     assert gaps(log[3:4] + [("tbl_pkg", 1, "07", "update", image("8"), image("9"))]) == [("07", "missing_row", None, "04")]
 
 
+def test_images_equal_as_texts_are_not_converted_column_by_column(spark):
+    df = spark.createDataFrame([], "table_name string, id long, seq string, op string, op_ts string, before map<string,string>, image map<string,string>")
+    plan = audits.lost_changes(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert "map_entries(before" in plan and "transform_values" not in plan
+
+
 def test_references_are_missing_by_value_and_target(spark):
     rows = [("tbl_express_bill", 1, {"id": "1", "cid": "7", "order_channel_id": "1", "express_number": "E1"}),
             ("tbl_express_bill", 2, {"id": "2", "cid": " 8", "order_channel_id": "2", "express_number": None}),
