@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from cargolake.functions.casting import to_datetime
 from cargolake.operators import decode
-from cargolake.plans.mirror import ogg_store_changes_from_envelope
 from cargolake.session import checkpoint_dir, new_run_dir
 from cargolake.sources.layout import committed_subdirs
 from cargolake.streaming import mirror
@@ -57,15 +56,10 @@ class OverdueSink(TableSink):
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         root, spark = self.tables.root, batch.sparkSession
-        decoded = decode.with_ogg_envelope(batch).persist()
-        try:
-            decode.rejects(decoded).write.mode("overwrite").parquet(f"{root}/_rejects/batch={batch_id}")
-            latest = decode.ogg_from_envelope(decoded).agg(F.max(F.col("op_ts").try_cast("timestamp_ntz")).alias("now"))
+        with self.decoded(batch, batch_id) as records:
+            latest = decode.ogg_from_envelope(records).agg(F.max(F.col("op_ts").try_cast("timestamp_ntz")).alias("now"))
             latest.write.mode("overwrite").parquet(f"{root}/_clock/batch={batch_id}")
-            changes = ogg_store_changes_from_envelope(decoded)
-            self.tables.apply(changes.where(F.col("table_name").isin(WAYBILLS, LEGS)))
-        finally:
-            decoded.unpersist()
+            self.tables.apply(self.changes(records).where(F.col("table_name").isin(WAYBILLS, LEGS)))
         now = spark.read.schema(CLOCK_SCHEMA).parquet(f"{root}/_clock").agg(F.max("now")).first()[0]
         found = overdue_waybills(self.tables.table(WAYBILLS), self.tables.table(LEGS), now)
         found.write.mode("overwrite").parquet(f"{root}/_overdue/batch={batch_id}")

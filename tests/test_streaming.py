@@ -161,3 +161,17 @@ def test_interrupted_mirror_resumes_and_loses_nothing(spark, scratch_dir, monkey
     expected = latest_by_key(ogg_store_changes(spark.createDataFrame(rows, RECORD_SCHEMA))).where(F.col("op") != "delete")
     assert state == _state(expected)
     assert applied == [0, 1, 2, 2, 3]
+
+
+def test_a_batch_from_one_file_is_read_in_pieces_after_decoding(spark, scratch_dir):
+    sink = TableSink(KeyedTables(spark, f"{scratch_dir}/tables"))
+    batch = spark.createDataFrame(_change_log(), RECORD_SCHEMA).coalesce(1)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        with sink.decoded(batch, 0) as records:
+            assert records.rdd.getNumPartitions() > 1
+            assert (records.where("_parsable").count(), records.where("value is not null").count()) == (88, 1)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert os.listdir(f"{scratch_dir}/tables/_batch") == []
