@@ -175,3 +175,10 @@ def test_a_batch_from_one_file_is_read_in_pieces_after_decoding(spark, scratch_d
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     assert os.listdir(f"{scratch_dir}/tables/_batch") == []
+
+
+def test_a_large_topic_is_laid_out_by_more_tasks_than_micro_batches(spark, scratch_dir):
+    records = spark.range(0, 90, 1, 9)
+    assert jobs.lay_out_batches(records, f"{scratch_dir}/topic", 4) == 3
+    assert len([f for f in os.listdir(f"{scratch_dir}/topic") if f.endswith(".parquet")]) == 12
+    assert spark.read.parquet(f"{scratch_dir}/topic").distinct().count() == 90
