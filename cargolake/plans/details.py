@@ -50,6 +50,11 @@ def bill_outlets(t: Tables) -> DataFrame:
     return lookup(pkg, dots, "pw_dot_id", "id", {"dot_id": "id", "dot_name": "dot_name", "company_name": "company_name"})
 
 
+# The tables that express bill details are built from.
+EXPRESS_BILL_TABLES = (
+    "tbl_express_bill", "tbl_codes", "tbl_customer", "tbl_consumer_address_map", "tbl_address", "tbl_company", "tbl_company_dot_map",
+    "tbl_dot", "tbl_pkg", "tbl_courier",
+)
 EXPRESS_BILL_DETAIL_COLUMNS = [
     "id", "express_number", "cid", "cname", "caddress", "eid", "ename", "dot_id", "dot_name", "company_name",
     "order_channel_id", "order_channel_name", "order_dt", "order_terminal_type", "order_terminal_type_name",

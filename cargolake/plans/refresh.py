@@ -107,12 +107,12 @@ DAILY_AS_OF = dt.date(2026, 6, 1)
 
 def daily_subject_refresh_job(spark: SparkSession, source_dir: str, as_of: dt.date = DAILY_AS_OF) -> DataFrame:
     """Daily incremental run of the express bill subject for the day before ``as_of``."""
-    return refresh_daily(spark, mirror_for(spark, source_dir), new_run_dir(spark, "express_bill_subject"), as_of)
+    return refresh_daily(spark, mirror_for(spark, source_dir, *details.EXPRESS_BILL_TABLES), new_run_dir(spark, "express_bill_subject"), as_of)
 
 
 def full_subject_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full rebuild of the express bill subject."""
-    return refresh_full(spark, mirror_for(spark, source_dir), new_run_dir(spark, "express_bill_subject"))
+    return refresh_full(spark, mirror_for(spark, source_dir, *details.EXPRESS_BILL_TABLES), new_run_dir(spark, "express_bill_subject"))
 
 
 def all_subjects_refresh_job(spark: SparkSession, source_dir: str, as_of: dt.date = DAILY_AS_OF) -> DataFrame:

@@ -96,3 +96,15 @@ def test_customers_keep_one_kpi_row_per_day(spark, scratch_dir):
     for day in (AS_OF, AS_OF, AS_OF + dt.timedelta(days=1)):
         refresh.refresh_customers(spark, t, scratch_dir, day)
     assert _values(spark.read.parquet(f"{scratch_dir}/customer_kpi_report"), "id", "customer_count") == [("20260601", 2), ("20260602", 2)]
+
+
+def test_the_bill_subject_names_every_table_that_it_reads(spark):
+    read = set()
+
+    class Recorded(Rows):
+        def table(self, table, exclude=()):
+            read.add(table)
+            return super().table(table, exclude)
+
+    details.express_bill_detail(Recorded(spark))
+    assert sorted(read) == sorted(details.EXPRESS_BILL_TABLES)
