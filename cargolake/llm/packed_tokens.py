@@ -17,19 +17,23 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cargolake.llm.tables import read_table, running_start, stored
-from cargolake.llm.word_bpe import Numbering, ragged, text_slices, vocabulary_file, worker_state
+from cargolake.llm.word_bpe import record_slices, vocabulary_file, worker_state
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
+JOINED_UNITS = 200
+KNOWN_UNITS = 1_200_000
 BLOCK_SCHEMA = "part int, block int, bits int, doc_ids array<bigint>, offsets array<int>, payload binary"
 
 
@@ -58,42 +62,99 @@ def unpack_ids(payload: bytes, bits: int, start: int, stop: int) -> np.ndarray:
     return (ids & np.uint32(2**bits - 1)).reshape(-1)[start - first * 8 : stop - first * 8]
 
 
-class SpacedUnits(Numbering):
-    """Numbers the units of texts for vocabularies in which a space belongs to the word after it.
+# White space as Python has it, in the notation of Arrow's regular expressions.
+_WHITE = r"\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+_RUN = rf"[{_WHITE}] | [{_WHITE}]|\x00"
+_CUT = re.compile(r"(?<=\S)(?= \S)")
 
-    Texts are cut before single spaces between two other characters, where no pre-token can reach across.
-    """
 
-    _run = re.compile(r"\s | \s|\0")
-    _cut = re.compile(r"(?<=\S)(?= \S)")
+def spaced_units(texts: pa.Array) -> pa.Array:
+    """The units of each text, for vocabularies in which a space belongs to the word after it.
+
+    Texts are cut before single spaces between two other characters and between a letter and a punctuation mark, where no
+    pre-token can reach across.
+    """
+    marked = pc.replace_substring_regex(pc.replace_substring(texts, " ", "\0 "), r"([A-Za-z])([.,;:!?])", "\\1\0\\2")
+    units = pc.split_pattern(marked, "\0")
+    runs = pc.match_substring_regex(texts, _RUN)
+    at = np.flatnonzero(runs.to_numpy(zero_copy_only=False))
+    if not len(at):
+        return units
+    # Where spaces stand in rows, only some of them are cuts.
+    order = np.arange(len(texts))
+    order[at] = len(texts) + np.arange(len(at))
+    return pa.concat_arrays([units, pa.array([_CUT.split(t) for t in texts.filter(runs).to_pylist()], units.type)]).take(pa.array(order))
+
+
+class UnitEncoder:
+    """Token ids of many units at once.
+
+    Units that follow each other without a pre-token across are encoded as one text. As every token of a byte-level
+    vocabulary stands for a fixed number of bytes, the lengths of the units tell where each one's ids end.
+    """
 
-    def split(self, text: str) -> list[str]:
-        return self._cut.split(text) if self._run.search(text) else text.replace(" ", "\0 ").split("\0")
+    def __init__(self, content: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(content)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.widths = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=np.int64)
+        for token, n in vocabulary.items():
+            self.widths[n] = len(token)
+        for n, token in self.tokenizer.get_added_tokens_decoder().items():
+            self.widths[n] = len(token.content.encode())
+
+    def __call__(self, units: pa.Array) -> pa.Array:
+        """A list of ids for each unit."""
+        texts = units.to_pylist()
+        apart = np.arange(len(texts)) % JOINED_UNITS == 0
+        apart |= ~pc.match_substring_regex(units, rf"^ [^{_WHITE}]").to_numpy(zero_copy_only=False)
+        apart[1:] |= ~pc.match_substring_regex(units, rf"[^{_WHITE}]$").to_numpy(zero_copy_only=False)[:-1]
+        starts = [*np.flatnonzero(apart).tolist(), len(texts)]
+        found = self._ids(["".join(texts[a:b]) for a, b in zip(starts, starts[1:])])
+        ids = np.fromiter(chain.from_iterable(found), dtype=np.int32)
+        stops = np.append(0, self.widths[ids].cumsum())
+        ends = np.append(0, pc.binary_length(units).to_numpy().cumsum(dtype=np.int64))
+        at = np.searchsorted(stops, ends, "right") - 1
+        if (stops[at] != ends).any() or at[-1] != len(ids):
+            # Not a byte-level vocabulary.
+            return pa.array(self._ids(texts), pa.list_(pa.int32()))
+        return pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids))
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def text_encoder(content: str):
-    """A function from texts to their ids, the end id included, as one array and the documents' ends in it."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer, units = Tokenizer.from_str(content), SpacedUnits()
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    flat, lengths = np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int64)
-
-    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        nonlocal flat, lengths
-        kept = units.forget_rare()
-        if len(kept) < len(lengths):
-            flat = flat[ragged((lengths.cumsum() - lengths)[kept], lengths[kept])]
-            lengths = lengths[kept]
-        numbers, ends = units.of_texts(texts)
-        fresh, units.fresh = units.fresh, []
-        found = [e.ids for e in tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
-        flat = np.concatenate([flat, np.fromiter((t for ids in found for t in ids), dtype=np.int32)])
-        lengths = np.concatenate([lengths, np.fromiter(map(len, found), dtype=np.int64)])
-        used = lengths[numbers]
-        ids = flat[ragged((lengths.cumsum() - lengths)[numbers], used)]
-        at = np.append(0, used.cumsum())[ends]
-        return np.insert(ids, at[1:], END_ID), at + np.arange(len(at))
+    """A function from an array of texts to their ids, the end id included, as one array and the documents' ends in it.
+
+    Units stay in Arrow; only those that were not seen before become Python strings for the tokenizer.
+    """
+    unit_ids = UnitEncoder(content)
+    known, known_ids, uses = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32())), np.zeros(0, dtype=np.int64)
+
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        nonlocal known, known_ids, uses
+        if len(known) > KNOWN_UNITS:
+            kept = np.sort(np.argsort(-uses, kind="stable")[: KNOWN_UNITS // 2])
+            kept = kept[uses[kept] > 1]
+            known, known_ids, uses = known.take(pa.array(kept)), known_ids.take(pa.array(kept)), uses[kept] // 2
+        split = spaced_units(pc.fill_null(texts, ""))
+        units = split.flatten()
+        numbers = pc.index_in(units, value_set=known)
+        new = pc.is_null(numbers)
+        fresh = units.filter(new).dictionary_encode()
+        numbers = pc.replace_with_mask(numbers, new, pc.add(fresh.indices, pa.scalar(len(known), pa.int32())))
+        known = pa.concat_arrays([known, fresh.dictionary])
+        known_ids = pa.concat_arrays([known_ids, unit_ids(fresh.dictionary)])
+        used = np.bincount(numbers.to_numpy(), minlength=len(known))
+        used[: len(uses)] += uses
+        uses = used
+        ids = known_ids.take(numbers)
+        last = np.append(0, np.cumsum(pc.list_value_length(split).to_numpy()))
+        at = np.append(0, np.cumsum(pc.list_value_length(ids).to_numpy(), dtype=np.int64))[last]
+        return np.insert(ids.flatten().to_numpy(), at[1:], END_ID), at + np.arange(len(at))
 
     return encode
 
@@ -109,8 +170,8 @@ def write_packed(docs: DataFrame, vocabulary: str, name: str = "packed-tokens")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part = worker_state(text_encoder, shared.value), TaskContext.get().partitionId()
-        for block, (rows, texts) in enumerate(text_slices(batches, 1_000_000)):
-            ids, ends = encode(texts)
+        for block, rows in enumerate(record_slices(batches)):
+            ids, ends = encode(rows.column(1))
             yield pa.RecordBatch.from_arrays([
                 pa.array([part], pa.int32()), pa.array([block], pa.int32()), pa.array([bits], pa.int32()),
                 pa.array([rows.column(0).to_pylist()], pa.list_(pa.int64())), pa.array([ends], pa.list_(pa.int32())),

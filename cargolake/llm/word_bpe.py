@@ -124,19 +124,24 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Record batches cut so that their last column, the text, holds about ``slice_bytes`` at most; NULL texts are empty."""
+def record_slices(batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Record batches cut so that their last column, the text, holds about ``slice_bytes`` at most."""
     for batch in batches:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_numpy(zero_copy_only=False))
         start = 0
         while start < batch.num_rows:
             limit = (sizes[start - 1] if start else 0) + slice_bytes
             stop = max(start + 1, int(np.searchsorted(sizes, limit, "right")))
-            part = batch.slice(start, stop - start)
-            yield part, [t or "" for t in part.column(part.num_columns - 1).to_pylist()]
+            yield batch.slice(start, stop - start)
             start = stop
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """The same pieces with their texts as a list; NULL texts are empty."""
+    for part in record_slices(batches, slice_bytes):
+        yield part, [t or "" for t in part.column(part.num_columns - 1).to_pylist()]
+
+
 def map_texts(docs: DataFrame, ids: list[str], schema: str, content: str, work: Callable[[str], Callable]) -> DataFrame:
     """``ids`` and the columns of ``schema`` for every row, computed from lists of texts.
 

@@ -3,11 +3,22 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from cargolake.llm.bpe_codec import encode_documents
-from cargolake.llm.packed_tokens import BYTE_VOCABULARY, END_ID, pack_ids, packed_digests, read_packed, unpack_ids, write_packed
+from cargolake.llm.packed_tokens import (
+    BYTE_VOCABULARY,
+    END_ID,
+    UnitEncoder,
+    pack_ids,
+    packed_digests,
+    read_packed,
+    text_encoder,
+    unpack_ids,
+    write_packed,
+)
 from cargolake.llm.token_counts import count_tokens
 from cargolake.llm.word_bpe import WORD_VOCABULARY, vocabulary_file
 
@@ -41,3 +52,26 @@ def test_any_range_of_packed_ids_unpacks(bits):
     packed = pack_ids(ids, bits)
     assert len(packed) == -(-len(ids) // 8) * bits
     assert (unpack_ids(packed, bits, 77, 500) == ids[77:500]).all()
+
+
+def test_a_known_word_is_not_encoded_again_beside_a_punctuation_mark(monkeypatch):
+    library, encoded = _library(BYTE_VOCABULARY), []
+    unit_ids = UnitEncoder.__call__
+    monkeypatch.setattr(UnitEncoder, "__call__", lambda self, units: encoded.append(units.to_pylist()) or unit_ids(self, units))
+    encode = text_encoder(vocabulary_file(BYTE_VOCABULARY))
+    encode(pa.array(["a river, a boat"]))
+    ids, ends = encode(pa.array(["a boat, a river."]))
+    assert encoded == [["a", " river", ",", " a", " boat"], ["."]]
+    assert ids.tolist() == [*library.encode("a boat, a river.", add_special_tokens=False).ids, END_ID] and ends.tolist() == [0, len(ids)]
+
+
+def test_units_encoded_together_equal_the_library_on_any_white_space():
+    # Texts made up of characters that are hard to cut at.
+    library, random = _library(BYTE_VOCABULARY), np.random.default_rng(5)
+    parts = [" ", "  ", "\n", "\0", "\x1c", "\x85", "\xa0", "\u2003", "a", "The", "é", "漢", "😀", "'s", "12", ".", "<|endoftext|>", "<|endof", "text|>"]
+    encode = text_encoder(vocabulary_file(BYTE_VOCABULARY))
+    for _ in range(5):
+        texts = ["", None, *("".join(random.choice(parts, 20)) for _ in range(300))]
+        ids, ends = encode(pa.array(texts))
+        expected = [[*library.encode(t or "", add_special_tokens=False).ids, END_ID] for t in texts]
+        assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == expected
