@@ -55,6 +55,11 @@ EXPRESS_BILL_TABLES = (
     "tbl_express_bill", "tbl_codes", "tbl_customer", "tbl_consumer_address_map", "tbl_address", "tbl_company", "tbl_company_dot_map",
     "tbl_dot", "tbl_pkg", "tbl_courier",
 )
+# The tables that warehouse details are built from.
+WAREHOUSE_TABLES = (
+    "tbl_transport_record", "tbl_codes", "tbl_company", "tbl_areas", "tbl_company_warehouse_map", "tbl_push_warehouse", "tbl_dot",
+    "tbl_warehouse", "tbl_consumer_sender_info", "tbl_express_package", "tbl_customer", "tbl_express_bill", "tbl_waybill",
+)
 EXPRESS_BILL_DETAIL_COLUMNS = [
     "id", "express_number", "cid", "cname", "caddress", "eid", "ename", "dot_id", "dot_name", "company_name",
     "order_channel_id", "order_channel_name", "order_dt", "order_terminal_type", "order_terminal_type_name",
@@ -335,7 +340,7 @@ def waybill_detail_job(spark: SparkSession, source_dir: str, warehouse: str | No
 def warehouse_detail_job(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build the warehouse (transport record) detail table, stored partitioned by day."""
     out = table_home(spark, "warehouse_detail", warehouse)
-    return write_keyed_table(warehouse_detail(mirror_for(spark, source_dir)), out, partition_by="day")
+    return write_keyed_table(warehouse_detail(mirror_for(spark, source_dir, *WAREHOUSE_TABLES)), out, partition_by="day")
 
 
 def _vehicle_job(spark: SparkSession, source_dir: str, name: str, build, warehouse: str | None) -> DataFrame:

@@ -117,7 +117,7 @@ def waybill_daily_report_job(spark: SparkSession, source_dir: str, warehouse: st
 def warehouse_daily_report_job(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Daily transport record report over the stored warehouse detail table."""
     return _report_job(spark, "warehouse_daily_report",
-                       details.warehouse_detail(mirror_for(spark, source_dir)), warehouse_summary, warehouse)
+                       details.warehouse_detail(mirror_for(spark, source_dir, *details.WAREHOUSE_TABLES)), warehouse_summary, warehouse)
 
 
 def dot_vehicle_daily_report_job(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from cargolake.plans import details, refresh
+from cargolake.plans import details, refresh, reports
 from rows import Rows
 
 AS_OF = dt.date(2026, 6, 1)
@@ -108,3 +108,17 @@ def test_the_bill_subject_names_every_table_that_it_reads(spark):
 
     details.express_bill_detail(Recorded(spark))
     assert sorted(read) == sorted(details.EXPRESS_BILL_TABLES)
+
+
+def test_the_warehouse_report_decodes_only_the_tables_that_it_reads(spark, monkeypatch):
+    read, named = set(), set()
+
+    class Recorded(Rows):
+        def table(self, table, exclude=()):
+            read.add(table)
+            return super().table(table, exclude)
+
+    monkeypatch.setattr(reports, "mirror_for", lambda spark, source_dir, *tables: named.update(tables) or Recorded(spark))
+    monkeypatch.setattr(reports, "_report_job", lambda spark, name, detail, *_: detail)
+    reports.warehouse_daily_report_job(spark, "unused")
+    assert read and sorted(named) == sorted(read)
