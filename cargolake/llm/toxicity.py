@@ -12,7 +12,6 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -22,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargolake.llm.tables import read_table, stored
-from cargolake.llm.word_bpe import text_slices
+from cargolake.llm.word_bpe import forget_state, text_slices, worker_state
 
 TRAIN_DOCUMENTS = 30_000
 TOXIC_FROM = 0.7
@@ -106,6 +105,7 @@ def character_model(docs: DataFrame) -> CharacterModel:
     """The character model of all texts in lower case, whatever alphabets they use."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_state()
         found: dict[str, int] = defaultdict(int)
         rows = lambda: pa.RecordBatch.from_pydict({"gram": pa.array(found.keys(), pa.string()), "n": pa.array(found.values(), pa.int64())})
         for _, texts in text_slices(batches, 1_000_000):
@@ -259,12 +259,6 @@ class Judge:
         return hits
 
 
-@lru_cache(maxsize=1)
-def judge(costs: CharacterModel, toxic: frozenset[str]) -> Judge:
-    """A judge that lives as long as the Python worker, so that no task reads a token again."""
-    return Judge(costs, toxic)
-
-
 def toxic_beginnings(docs: DataFrame, labels: DataFrame, shared: Broadcast) -> tuple[dict[str, float], float]:
     """Word beginnings with the share of toxic documents among those that have them, and the share without any.
 
@@ -276,6 +270,7 @@ def toxic_beginnings(docs: DataFrame, labels: DataFrame, shared: Broadcast) -> t
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_state()
         read = Reader(shared.value)
         for part, texts in text_slices(batches):
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array([list(read(t)) for t in texts], pa.list_(pa.string()))], names=["doc_id", "toxic", "words"])
@@ -322,7 +317,8 @@ def toxicity_score(docs: DataFrame, labels: DataFrame) -> Column:
     found, least = toxic_beginnings(docs, labels, shared)
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        find = judge(shared.value, frozenset(found))
+        # No task reads a token again that another task of this worker has read.
+        find = worker_state(Judge, shared.value, frozenset(found))
         for texts in batches:
             yield pd.Series([1 - (1 - least) * math.prod(1 - found[p] for p in sorted(find(t or ""))) for t in texts], dtype=float)
 

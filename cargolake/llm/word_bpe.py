@@ -9,8 +9,8 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import chain
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -161,7 +161,22 @@ def map_texts(docs: DataFrame, ids: list[str], schema: str, content: str, work:
     return docs.select(*ids, F.col("text").alias("whole_text")).mapInArrow(run, fields)
 
 
-@lru_cache(maxsize=2)
-def worker_state(work: Callable[[str], Callable], content: str) -> Callable:
-    """``work(content)``, kept for as long as the Python worker lives."""
-    return work(content)
+_state: dict[tuple, Any] = {}
+
+
+def worker_state(make: Callable, *given: Any) -> Any:
+    """``make(*given)``, kept by the Python worker until it needs other state.
+
+    Workers outlive the step that they were started for. What an earlier step has learned is let go before new state
+    is made, so a worker never holds that of two steps.
+    """
+    key = (make, *given)
+    if key not in _state:
+        forget_state()
+        _state[key] = make(*given)
+    return _state[key]
+
+
+def forget_state() -> None:
+    """Frees what ``worker_state`` keeps in this Python worker."""
+    _state.clear()

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import weakref
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from cargolake.llm.packed_tokens import (
     write_packed,
 )
 from cargolake.llm.token_counts import count_tokens
-from cargolake.llm.word_bpe import WORD_VOCABULARY, vocabulary_file
+from cargolake.llm.word_bpe import WORD_VOCABULARY, forget_state, vocabulary_file, worker_state
 
 
 def _library(name: str) -> Tokenizer:
@@ -75,3 +76,16 @@ def test_units_encoded_together_equal_the_library_on_any_white_space():
         ids, ends = encode(pa.array(texts))
         expected = [[*library.encode(t or "", add_special_tokens=False).ids, END_ID] for t in texts]
         assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == expected
+
+
+def test_a_worker_lets_go_of_earlier_state_before_it_makes_new():
+    class State:
+        def __init__(self, name):
+            self.alone = not alive
+            alive.add(self)
+
+    alive = weakref.WeakSet()
+    assert worker_state(State, "first") is worker_state(State, "first")
+    assert worker_state(State, "second").alone and len(alive) == 1
+    forget_state()
+    assert not alive
